@@ -10,7 +10,7 @@ with raw_values as (
                     when 'track_temp' then 'track_temperature' else topic end) as double) as measure,
            date_trunc('minute', try_cast(json_extract_string(v, '$.datetime') as timestamp)) as datetime_minute
     from raw_values
-    where json_valid(v) and json_type(v::json) = 'OBJECT'
+    where (case when json_valid(v) then json_type(v::json) = 'OBJECT' else false end)
 )
 select md5(coalesce(strftime(datetime_minute, '%Y-%m-%d %H:%M:%S'), '_dbt_utils_surrogate_key_null_')
            || '-' || coalesce(track, '_dbt_utils_surrogate_key_null_')) as measurement_key,

@@ -4,7 +4,7 @@ with air as (
            json_extract_string(v, '$.track') as track,
            try_cast(json_extract_string(v, '$.air_temperature') as double) as air_temperature
     from (select timestamp, decode(value) as v from sensor_records where topic = 'air_temp')
-    where json_valid(v) and json_type(v::json) = 'OBJECT'
+    where (case when json_valid(v) then json_type(v::json) = 'OBJECT' else false end)
 ), target as (
     select * from air where timestamp <= timestamptz '2026-03-15 00:00:00+00'
 ), batch as (

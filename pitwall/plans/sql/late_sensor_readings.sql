@@ -6,7 +6,7 @@ with distinct_rows as (
     select topic, partition, "offset", timestamp,
            json_extract_string(v, '$.datetime') as datetime, json_extract_string(v, '$.track') as track
     from distinct_rows
-    where json_valid(v) and json_type(v::json) = 'OBJECT'
+    where (case when json_valid(v) then json_type(v::json) = 'OBJECT' else false end)
       and json_extract_string(v, '$.datetime') is not null
 ), seen as (
     select *, max(datetime) over (partition by topic order by timestamp, partition, "offset"

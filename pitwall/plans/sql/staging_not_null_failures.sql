@@ -10,7 +10,7 @@ with raw_values as (
                     when 'track_temp' then 'track_temperature' else topic end) as double) as measure,
            date_trunc('minute', try_cast(json_extract_string(v, '$.datetime') as timestamp)) as datetime_minute
     from raw_values
-    where json_valid(v) and json_type(v::json) = 'OBJECT'
+    where (case when json_valid(v) then json_type(v::json) = 'OBJECT' else false end)
 ), checks as (
     select 'f1_circuits' as model, 'circuitid' as column_name, count(*) filter (where circuitid is null) as failures from f1_circuits
     union all select 'f1_circuits', 'circuit_name', count(*) filter (where name is null) from f1_circuits
