@@ -61,6 +61,16 @@ class Warehouse:
         writer.parquet(self.path(layer, name))
         return self.read(layer, name)
 
+    def replace_partitions(self, df: DataFrame, layer: str, name: str,
+                           partition_by: list[str]) -> DataFrame:
+        """Rewrite only the partitions that ``df`` holds rows for (dynamic overwrite); the
+        rows may have been computed from those same partitions."""
+        ensure_checkpoint_dir(self.spark)
+        data = df.checkpoint(eager=True)
+        (data.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_by).parquet(self.path(layer, name)))
+        return self.read(layer, name)
+
     def replace_with(self, df: DataFrame, layer: str, name: str,
                      partition_by: list[str] | None = None) -> DataFrame:
         """Overwrite a table with a result that may have been computed from that same table."""
