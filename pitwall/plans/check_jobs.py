@@ -160,10 +160,11 @@ def built_models(raw: RawSource) -> dict[str, DataFrame]:
     return models
 
 
-def check_suite(spark: SparkSession, models: dict[str, DataFrame]) -> DataFrame:
-    """All declared checks over the given models: one status row per check."""
+def check_suite(spark: SparkSession, models: dict[str, DataFrame],
+                checks_by_model: dict | None = None) -> DataFrame:
+    """Declared checks (all by default) over the given models: one status row per check."""
     parts = [run_checks(spark, name, models.get(name), checks)
-             for name, checks in ALL_CHECKS.items()]
+             for name, checks in (checks_by_model or ALL_CHECKS).items()]
     return reduce(DataFrame.unionByName, parts)
 
 

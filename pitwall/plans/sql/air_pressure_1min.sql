@@ -1,5 +1,5 @@
 with raw_values as (
-    select topic, partition, "offset", timestamp, decode(value) as v
+    select topic, partition, "offset", timestamp, case when (case when json_valid(decode(value)) then json_type(decode(value)::json) = 'OBJECT' else false end) then decode(value) end as v
     from sensor_records
     where topic in ('air_temp', 'track_temp', 'humidity', 'air_pressure')
 ), readings as (

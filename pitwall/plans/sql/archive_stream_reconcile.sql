@@ -4,14 +4,19 @@ with firsts as (
 ), envelopes as (
     select queue, messageId, json_extract_string(body, '$.MessageId') as notification_id,
            json_extract_string(body, '$.Message') as msg
-    from firsts
-    where (case when json_valid(body) then json_type(body::json) = 'OBJECT' else false end)
+    from (select queue, messageId,
+                 case when (case when json_valid(body) then json_type(body::json) = 'OBJECT' else false end)
+                      then body end as body
+          from firsts)
+    where body is not null
 ), arrays as (
-    select * from envelopes where (case when json_valid(msg) then json_type(msg::json) = 'ARRAY' else false end)
+    select queue, messageId, notification_id,
+           case when (case when json_valid(msg) then json_type(msg::json) = 'ARRAY' else false end) then msg end as msg
+    from envelopes
 ), elements as (
     select queue, messageId, notification_id, cast(i as integer) as position,
            json_extract(msg, '$[' || i || ']') as e
-    from arrays, range(cast(json_array_length(msg) as bigint)) t(i)
+    from arrays, range(cast(coalesce(json_array_length(msg), 0) as bigint)) t(i)
 ), named as (
     select *, case when json_exists(e, '$.air_temperature') then 'air_temperature'
                    when json_exists(e, '$.track_temperature') then 'track_temperature'
@@ -26,7 +31,7 @@ with firsts as (
     where queue = 'archive' and measure_name is not null and json_extract_string(e, '$.datetime') is not null
 ), log as (
     select distinct topic, json_extract_string(v, '$.datetime') as datetime, json_extract_string(v, '$.track') as track
-    from (select topic, decode(value) as v from sensor_records
+    from (select topic, case when (case when json_valid(decode(value)) then json_type(decode(value)::json) = 'OBJECT' else false end) then decode(value) end as v from sensor_records
           where topic in ('air_temp', 'track_temp', 'humidity', 'air_pressure'))
     where (case when json_valid(v) then json_type(v::json) = 'OBJECT' else false end) and json_extract_string(v, '$.datetime') is not null
 ), both_sides as (

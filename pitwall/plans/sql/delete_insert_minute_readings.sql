@@ -3,7 +3,7 @@ with air as (
            date_trunc('minute', try_cast(json_extract_string(v, '$.datetime') as timestamp)) as datetime_minute,
            json_extract_string(v, '$.track') as track,
            try_cast(json_extract_string(v, '$.air_temperature') as double) as air_temperature
-    from (select timestamp, decode(value) as v from sensor_records where topic = 'air_temp')
+    from (select timestamp, case when (case when json_valid(decode(value)) then json_type(decode(value)::json) = 'OBJECT' else false end) then decode(value) end as v from sensor_records where topic = 'air_temp')
     where (case when json_valid(v) then json_type(v::json) = 'OBJECT' else false end)
 ), target as (
     select * from air where timestamp <= timestamptz '2026-03-15 00:00:00+00'
