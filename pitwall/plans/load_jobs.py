@@ -174,10 +174,12 @@ def run_status_upsert_latest(spark, source_dir, warehouse=None) -> DataFrame:
     raw, wh = _setup(spark, source_dir, warehouse, "status_upsert_latest")
     syncs = raw.f1_status_syncs.select("statusid", "status", "synced_at")
     current = None
-    for run_at in _sync_runs(syncs):
+    for i, run_at in enumerate(_sync_runs(syncs)):
         batch = syncs.where(F.col("synced_at") == F.lit(run_at)).dropDuplicates()
-        current = wh.replace_with(upsert_latest(current, batch, ["statusid"], "synced_at"),
-                                  "staging", "f1_status_current")
+        # Each batch writes a new version of the table from the previous one, so the step
+        # never overwrites what it reads and a failed step leaves the last version intact.
+        current = wh.overwrite(upsert_latest(current, batch, ["statusid"], "synced_at"),
+                               "staging", f"f1_status_current/version={i:05d}")
     if current is None:
         return syncs.limit(0)
     return current
@@ -189,10 +191,11 @@ def run_status_history_scd2(spark, source_dir, warehouse=None) -> DataFrame:
     raw, wh = _setup(spark, source_dir, warehouse, "status_history_scd2")
     syncs = raw.f1_status_syncs.select("statusid", "status", "synced_at")
     history = None
-    for run_at in _sync_runs(syncs):
+    for i, run_at in enumerate(_sync_runs(syncs)):
         source = syncs.where(F.col("synced_at") == F.lit(run_at))
         merged = scd2_merge(history, source, ["statusid"], ["status"], F.lit(run_at))
-        history = wh.replace_with(merged, "staging", "f1_status_history")
+        # One stored version per run, written from the previous version.
+        history = wh.overwrite(merged, "staging", f"f1_status_history/version={i:05d}")
     if history is None:
         return scd2_versions(syncs, ["statusid"], ["status"], "synced_at")
     return history
