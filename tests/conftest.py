@@ -20,11 +20,8 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    # Tests name their own shared folder, since no cluster supplies one here.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("pitwall.warehouse.dir", scratch)
-    else:
-        session.conf.set("pitwall.warehouse.dir", scratch)
+    # Tests keep their tables in a scratch folder of their own rather than a cluster's.
+    session.conf.set("pitwall.warehouse.dir", scratch)
     yield session
 
 
