@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what a query returns, over views named as the raw
+"""Expected-result SQL (DuckDB dialect) stating what a query returns, over views named as the raw
 tables. Tests run it next to the Spark job and compare the results."""
 
 from __future__ import annotations
