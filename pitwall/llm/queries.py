@@ -2,15 +2,62 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pitwall.llm.bpe import decode_tokens, encode_texts
 from pitwall.llm.ngram_join import ngram_links
+from pitwall.llm.secrets import count_kind, find_secrets, written
+from pitwall.llm.token_rollup import commit_batch, token_totals
+from pitwall.llm.vector_dedup import vector_links
+from pitwall.session import run_dir
+
+VOCABULARY = "byte_bpe_50k.json"
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def _vocabulary_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+
+
 def document_near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group the documents that share at least 0.8 of their five-word n-grams."""
     return ngram_links(_table(spark, source_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encode every text, decode the ids again, and return digests of both."""
+    path = _vocabulary_path()
+    decoded = decode_tokens(encode_texts(_table(spark, source_dir, "documents"), path), path)
+    return decoded.select("doc_id", F.expr("octet_length(tokens) div 4").alias("n_tokens"),
+                          F.sha2("tokens", 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Credentials in every text: how many of each strong kind, and all their spans."""
+    found = find_secrets(_table(spark, source_dir, "documents"))
+    return found.select(
+        "doc_id", *(count_kind(F.col("strong"), k).alias(f"n_{k}") for k in ("assign", "access", "hex")),
+        F.sha2(written(F.col("strong")), 256).alias("base_sha256"),
+        written(F.array_sort(F.concat("strong", "linked"))).alias("spans"))
+
+
+def embedding_near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Link embedding vectors with a cosine of 0.9 or more."""
+    return vector_links(_table(spark, source_dir, "embeddings"))
+
+
+def corpus_token_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer, after loading all documents."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text", "source", "lang")
+    counted = encode_texts(docs, _vocabulary_path(), keep=["source", "lang"])
+    path = run_dir(spark, "token-totals")
+    commit_batch(counted.withColumns({"change": F.lit("insert"), "old_tokens": F.lit(0),
+                                      "tokenizer": F.lit(VOCABULARY)}), path, "documents")
+    return token_totals(spark, path)

@@ -31,7 +31,8 @@ def keep_members(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     likely = (rows.withColumn("_slot", F.expr(slot))
               .join(F.broadcast(bits), F.expr("_slot div 64") == F.col("_word"))
               .where("getbit(_bits, cast(_slot % 64 as int)) = 1").select(*_quoted(rows)))
-    return likely.join(wanted.select(key).distinct(), key, "left_semi")
+    # An inner join stays above the filter; Spark would push a semi-join below it.
+    return likely.join(wanted.select(key).distinct(), key).select(*_quoted(rows))
 
 
 def _quoted(df: DataFrame) -> list[Column]:
