@@ -24,15 +24,23 @@ LETTERS = (_codes >= 128) | np.isin(_codes, np.frombuffer(
     b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", np.uint8))
 #: Bytes of words that end only at ASCII white space.
 NOT_SPACE = ~np.isin(_codes, np.frombuffer(b" \t\n\v\f\r", np.uint8))
+#: Upper-case ASCII letters mapped to lower case, every other byte to itself.
+LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
 class Words(NamedTuple):
-    """Words of several texts in order. ``first[i]:first[i + 1]`` are those of text ``i``."""
+    """Words of several texts in order. ``first[i]:first[i + 1]`` are those of text ``i``.
+
+    ``start`` and ``end`` are places in ``data``, where text ``i`` begins at ``texts[i]``.
+    """
 
     hashes: np.ndarray
     first: np.ndarray
     prefixes: dict[int, np.ndarray]
-    lines: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    data: np.ndarray
+    texts: np.ndarray
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -101,7 +109,7 @@ def hash_words(texts: pa.Array, word_bytes: np.ndarray = LETTERS, fold: np.ndarr
         for k, out in heads.items():
             out[low:high] = mix((sums[np.minimum(s + k, e)] - sums[s]) * down[s] + np.uint64(k))
         low = high
-    return Words(hashes, np.searchsorted(start, starts), heads, start)
+    return Words(hashes, np.searchsorted(start, starts), heads, start, end, data, starts)
 
 
 def word_groups(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
