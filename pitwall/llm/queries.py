@@ -8,13 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.bpe import decode_tokens, encode_texts
+from pitwall.llm.language import fit_languages, predict_languages
 from pitwall.llm.ngram_join import ngram_links
+from pitwall.llm.samples import fold, labelled_sample
 from pitwall.llm.secrets import count_kind, find_secrets, written
+from pitwall.llm.text_model import score_texts
 from pitwall.llm.token_rollup import commit_batch, token_totals
+from pitwall.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from pitwall.llm.vector_dedup import vector_links
 from pitwall.session import run_dir
 
 VOCABULARY = "byte_bpe_50k.json"
+#: Labelled documents that the classifiers are fitted on, at most.
+TOXICITY_SAMPLE = 4000
+LANGUAGE_SAMPLE = 1200
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -25,6 +32,12 @@ def _vocabulary_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model fitted on a sample of the labelled documents outside fold 0."""
+    labels = labels.where(fold(F.col("doc_id")) != 0)
+    return fit_toxicity(labelled_sample(docs, labels, "toxic", TOXICITY_SAMPLE))
+
+
 def document_near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group the documents that share at least 0.8 of their five-word n-grams."""
     return ngram_links(_table(spark, source_dir, "documents"))
@@ -61,3 +74,29 @@ def corpus_token_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     commit_batch(counted.withColumns({"change": F.lit("insert"), "old_tokens": F.lit(0),
                                       "tokenizer": F.lit(VOCABULARY)}), path, "documents")
     return token_totals(spark, path)
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of every text, learnt from labelled documents outside fold 0."""
+    docs = _table(spark, source_dir, "documents")
+    scored = score_toxicity(docs, toxicity_model(docs, _table(spark, source_dir, "labels")))
+    return scored.select("doc_id", F.coalesce(fold(F.col("doc_id")) == 0, F.lit(False)).alias("held_out"),
+                         "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every text, learnt from documents outside fold 0."""
+    docs = _table(spark, source_dir, "documents")
+    sample = labelled_sample(docs, docs.where(fold(F.col("doc_id")) != 0).select("doc_id", "lang"),
+                             "lang", LANGUAGE_SAMPLE)
+    return predict_languages(docs, fit_languages(sample)).select(
+        "doc_id", F.coalesce(fold(F.col("doc_id")) == 0, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log probabilities of every text by models counted over the documents outside fold 1."""
+    docs = _table(spark, source_dir, "documents")
+    held_out = F.coalesce(fold(F.col("doc_id")) == 1, F.lit(False))
+    scored = score_texts(docs, docs.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
