@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.bpe import decode_tokens, encode_texts
+from pitwall.llm.decontaminate import find_passages
 from pitwall.llm.language import fit_languages, predict_languages
+from pitwall.llm.line_dedup import remove_repeated_lines
 from pitwall.llm.ngram_join import ngram_links
 from pitwall.llm.samples import fold, labelled_sample
 from pitwall.llm.secrets import count_kind, find_secrets, written
@@ -100,3 +102,14 @@ def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     scored = score_texts(docs, docs.where(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def document_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one of any document."""
+    return remove_repeated_lines(_table(spark, source_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", F.col("_lines_removed").alias("lines_removed"), "text")
+
+
+def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that hold passages of the benchmark, with the items they hold."""
+    return find_passages(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
