@@ -30,7 +30,8 @@ def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
-def _vocabulary_path() -> str:
+def vocabulary_path() -> str:
+    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
@@ -47,7 +48,7 @@ def document_near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """Encode every text, decode the ids again, and return digests of both."""
-    path = _vocabulary_path()
+    path = vocabulary_path()
     decoded = decode_tokens(encode_texts(_table(spark, source_dir, "documents"), path), path)
     return decoded.select("doc_id", F.expr("octet_length(tokens) div 4").alias("n_tokens"),
                           F.sha2("tokens", 256).alias("ids_sha256"),
@@ -71,7 +72,7 @@ def embedding_near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
 def corpus_token_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents and tokens by source, language and tokenizer, after loading all documents."""
     docs = _table(spark, source_dir, "documents").select("doc_id", "text", "source", "lang")
-    counted = encode_texts(docs, _vocabulary_path(), keep=["source", "lang"])
+    counted = encode_texts(docs, vocabulary_path(), keep=["source", "lang"])
     path = run_dir(spark, "token-totals")
     commit_batch(counted.withColumns({"change": F.lit("insert"), "old_tokens": F.lit(0),
                                       "tokenizer": F.lit(VOCABULARY)}), path, "documents")

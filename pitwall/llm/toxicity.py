@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pitwall.llm.words import LOWER, Words, hash_words, row_slices
 
@@ -172,26 +173,37 @@ def _spans(words: Words, toxic: np.ndarray) -> list[list[dict[str, int]]]:
     return out
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Score every whole text: (doc_id, score, spans), one row per input row.
-
-    Takes ``doc_id`` and ``text`` and ignores other columns. ``score`` is from 0 to 1; 0.5 and
-    more means toxic. ``spans`` are the offending places (start, end) in code points, the end
-    exclusive. Null, empty and wordless texts get the score of a text without toxic words.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def _scored(rows: DataFrame, model: ToxicityModel) -> DataFrame:
+    """(row, score, spans) from (row, text)."""
+    shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
             for low, high in row_slices(batch.column(1)):
-                ids, texts = (c.slice(low, high - low) for c in batch.columns)
+                row, texts = (c.slice(low, high - low) for c in batch.columns)
                 words = hash_words(texts, fold=LOWER, prefixes=PREFIXES)
                 chances = marginals(model, words)
                 score = 1 / (1 + np.exp(-_summary(chances, words.first) @ model.document))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(score), pa.array(
+                yield pa.RecordBatch.from_arrays([row, pa.array(score), pa.array(
                     _spans(words, chances >= 0.5),
                     pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))],
-                    ["doc_id", "score", "spans"])
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(
-        run, "doc_id long, score double, spans array<struct<start:int,end:int>>")
+                    ["row", "score", "spans"])
+    return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, score double, "
+                                "spans array<struct<start:int,end:int>>")
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Score every whole text: (doc_id, score, spans), one row per input row.
+
+    Takes ``doc_id`` and ``text`` and ignores other columns. ``score`` is from 0 to 1; 0.5 and
+    more means toxic. ``spans`` are the offending places (start, end) in code points, the end
+    exclusive. Null, empty and wordless texts get the score of a text without toxic words.
+    """
+    return _scored(docs.select(F.col("doc_id").cast("long").alias("row"), "text"), model) \
+        .withColumnRenamed("row", "doc_id")
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``docs`` without the texts that score 0.5 or more. Keeps all columns; nothing is shuffled."""
+    return _scored(docs.select(F.struct("*").alias("row"), "text"), model).where("score < 0.5").select("row.*")
