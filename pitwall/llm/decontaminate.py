@@ -38,13 +38,15 @@ class Item(NamedTuple):
 
 
 class Index(NamedTuple):
-    """Term weights; the row of each term in ``space`` (-1: none); the singular vectors; items
-    by window width, with their places in the space and the lowest cosine among them."""
+    """Term weights; the row of each term in the tables of ``items`` (-1: none); and by window
+    width the items, a table of terms, the items' places in its columns, and their lowest cosine.
+
+    The table is that of the singular vectors. Where there are fewer items than those, it holds
+    the products with the items already, and each item has a column."""
 
     weights: np.ndarray
     rows: np.ndarray
-    space: np.ndarray
-    items: dict[int, tuple[list[Item], np.ndarray, float]]
+    items: dict[int, tuple[list[Item], np.ndarray, np.ndarray | None, float]]
 
 
 def _terms(hashes: np.ndarray) -> np.ndarray:
@@ -160,8 +162,13 @@ def build_index(benchmark: DataFrame, weights: np.ndarray) -> Index:
         size = float(weights[used] @ weights[used])
         limits.append(SIMILAR * np.sqrt(size / (size + usual * (width - len(own)))))
         vectors.append(vector / np.sqrt(size) / limits[-1])
-    return Index(weights, place, space.astype(np.float32),
-                 {w: (items, np.array(v, np.float32), min(c)) for w, (items, v, c) in by_width.items()})
+    space = space.astype(np.float32)
+    tables = {}
+    for width, (items, vectors, limits) in by_width.items():
+        places = np.array(vectors, np.float32).T
+        few = len(items) < space.shape[1]
+        tables[width] = items, space @ places if few else space, None if few else places, min(limits)
+    return Index(weights, place, tables)
 
 
 def common_words(a: np.ndarray, b: np.ndarray) -> int:
@@ -197,7 +204,7 @@ def _windows(index: Index, hashes: np.ndarray, first: np.ndarray) -> Iterator[tu
     counts = -(-np.diff(first) // STEP)
     begin = (np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)) * STEP + np.repeat(first[:-1], counts)
     limit = np.repeat(first[1:], counts)
-    for width, (items, vectors, least) in index.items.items():
+    for width, (items, table, places, least) in index.items.items():
         end = np.minimum(begin + width, limit)
         norm = total[end] - total[begin]
         # The cosine is at most the root of the weight's part that lies in benchmark words.
@@ -212,8 +219,8 @@ def _windows(index: Index, hashes: np.ndarray, first: np.ndarray) -> Iterator[tu
             if not len(window):
                 continue
             found, start = np.unique(window, return_index=True)
-            parts = index.space[place[window, where]] * weight[at[window, where]][:, None]
-            cosines = np.add.reduceat(parts, start) @ vectors.T / np.sqrt(norm[some[found]])[:, None]
+            sums = np.add.reduceat(table[place[window, where]] * weight[at[window, where]][:, None], start)
+            cosines = (sums if places is None else sums @ places) / np.sqrt(norm[some[found]])[:, None]
             for i, j in zip(*np.nonzero(cosines >= 1)):
                 yield int(begin[some[found[i]]]), int(end[some[found[i]]]), items[j]
 
