@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import heapq
 import json
+import sys
+from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
@@ -25,7 +27,8 @@ from pitwall.llm.words import row_slices
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
                       r"| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 _PART = 1 << 20
-_REMEMBERED = 300_000
+_REMEMBERED = 500_000
+_NONE = 1 << 62
 
 
 def byte_letters() -> dict[str, int]:
@@ -46,23 +49,22 @@ class BytePairs(dict):
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens = {i: b for b, i in ids.items()} | {i: t.encode() for t, i in self.special.items()}
         self.single = [ids[bytes([b])] for b in range(256)]
-        self.merges = {}
+        self.merges = {}  # rank and new id in one number, by pair of ids
         for rank, pair in enumerate(spec["model"]["merges"]):
             a, b = map(spell, pair.split(" ") if isinstance(pair, str) else pair)
-            self.merges.setdefault((ids[a], ids[b]), (rank, ids[a + b]))
-        self.inside = np.zeros((256, 256), bool)
-        for token in ids:
-            codes = np.frombuffer(token, np.uint8)
-            self.inside[codes[:-1], codes[1:]] = True
+            self.merges.setdefault((ids[a], ids[b]), rank << 32 | ids[a + b])
+        self.inside = {pair for token in ids for pair in zip(token, token[1:])}
         self.fragments: dict[bytes, bytes] = {}
         names = "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))
         self.markers = regex.compile(f"({names})") if names else None
 
     def __missing__(self, piece: str) -> bytes:
-        text = piece.encode()
-        codes = np.frombuffer(text, np.uint8)
-        cuts = (np.flatnonzero(~self.inside[codes[:-1], codes[1:]]) + 1).tolist()
-        packed = b"".join(self._fragment(text[a:b]) for a, b in zip([0, *cuts], [*cuts, len(text)]))
+        text, inside = piece.encode(), self.inside
+        cuts = [i for i, pair in enumerate(zip(text, text[1:]), 1) if pair not in inside]
+        if cuts:
+            packed = b"".join(self._fragment(text[a:b]) for a, b in zip([0, *cuts], [*cuts, len(text)]))
+        else:
+            packed = self._pack(text)
         if len(text) < 64:
             if len(self) >= _REMEMBERED:
                 self.clear()
@@ -72,33 +74,51 @@ class BytePairs(dict):
     def _fragment(self, text: bytes) -> bytes:
         if (known := self.fragments.get(text)) is not None:
             return known
-        packed = np.array(self.merge(text), "<u4").tobytes()
+        packed = self._pack(text)
         if len(text) < 64:
             if len(self.fragments) >= _REMEMBERED:
                 self.fragments.clear()
             self.fragments[text] = packed
         return packed
 
+    def _pack(self, text: bytes) -> bytes:
+        ids = self.merge(text) if len(text) < 256 else self.merge_long(text)
+        return array("I", ids).tobytes() if sys.byteorder == "little" else np.array(ids, "<u4").tobytes()
+
     def merge(self, text: bytes) -> list[int]:
         """Merge neighbouring tokens, lowest rank first and leftmost first among equals."""
+        ids, find = [self.single[b] for b in text], self.merges.get
+        ranks = [find(pair, _NONE) for pair in zip(ids, ids[1:])]
+        while ranks and (best := min(ranks)) != _NONE:
+            i = ranks.index(best)
+            ids[i:i + 2] = [best & 0xFFFFFFFF]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = find((ids[i - 1], ids[i]), _NONE)
+            if i < len(ranks):
+                ranks[i] = find((ids[i], ids[i + 1]), _NONE)
+        return ids
+
+    def merge_long(self, text: bytes) -> list[int]:
+        """As :meth:`merge`, with a queue, so that the time hardly grows faster than the text."""
         ids: list[int | None] = [self.single[b] for b in text]
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        merges = self.merges
-        queue = [(*m, i) for i, pair in enumerate(zip(ids, ids[1:])) if (m := merges.get(pair))]
+        find = self.merges.get
+        queue = [(m, i) for i, pair in enumerate(zip(ids, ids[1:])) if (m := find(pair))]
         heapq.heapify(queue)
         while queue:
-            _, new, i = heapq.heappop(queue)
+            best, i = heapq.heappop(queue)
             j = after[i]
-            if ids[i] is None or j >= len(ids) or merges.get((ids[i], ids[j]), (0, -1))[1] != new:
+            if ids[i] is None or j >= len(ids) or find((ids[i], ids[j])) != best:
                 continue
-            ids[i], ids[j] = new, None
+            ids[i], ids[j] = new, _ = best & 0xFFFFFFFF, None
             after[i] = k = after[j]
             if k < len(ids):
                 before[k] = i
-                if m := merges.get((new, ids[k])):
-                    heapq.heappush(queue, (*m, i))
-            if (h := before[i]) >= 0 and (m := merges.get((ids[h], new))):
-                heapq.heappush(queue, (*m, h))
+                if m := find((new, ids[k])):
+                    heapq.heappush(queue, (m, i))
+            if (h := before[i]) >= 0 and (m := find((ids[h], new))):
+                heapq.heappush(queue, (m, h))
         return [i for i in ids if i is not None]
 
     def encode(self, text: str) -> bytes:
