@@ -22,7 +22,7 @@ from pitwall.session import run_dir
 
 VOCABULARY = "byte_bpe_50k.json"
 #: Labelled documents that the classifiers are fitted on, at most.
-TOXICITY_SAMPLE = 4000
+TOXICITY_SAMPLE = 3000
 LANGUAGE_SAMPLE = 1200
 
 

@@ -13,7 +13,7 @@ def fold(doc_id: Column) -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int,
-                    longest: int = 20_000) -> pd.DataFrame:
+                    longest: int = 8_000) -> pd.DataFrame:
     """Up to ``rows`` pairs (text, label), drawn by a hash of the id, for fitting a classifier.
 
     ``labels`` has one value of ``label`` for each ``doc_id``; of several, the largest counts.

@@ -107,7 +107,7 @@ def _token_labels(features: np.ndarray, doc: np.ndarray, toxic: np.ndarray) -> n
     """
     marked = np.zeros(features.shape[1], bool)
     count = int(features.max(initial=0)) + 1
-    before = np.roll(features[0], 1)
+    before = np.roll(features[0], 1).astype(np.int64)
     for kind in features:
         pairs = np.unique((before * count + kind) * 2 + toxic[doc])
         bad, good = (np.bincount(pairs[pairs % 2 == t] // 2 % count, minlength=count) for t in (1, 0))
@@ -121,6 +121,7 @@ def fit_toxicity(sample: pd.DataFrame, steps: int = 60, rate: float = 0.3) -> To
     words = hash_words(pa.array(sample["text"], pa.string()), fold=LOWER, prefixes=PREFIXES)
     toxic = sample["label"].to_numpy() == 1
     hashes, features = np.unique(_features(words), return_inverse=True)
+    features = features.astype(np.int32)
     labels = _token_labels(features, np.repeat(np.arange(len(toxic)), np.diff(words.first)), toxic)
     places, runs = _runs(words)
     truth = np.zeros(runs * RUN, bool)
@@ -138,10 +139,10 @@ def fit_toxicity(sample: pd.DataFrame, steps: int = 60, rate: float = 0.3) -> To
         error = labels - (both / (1 + both)).T.ravel()[places]
         slope = sum(np.bincount(kind, error, len(hashes)) for kind in features) - 1e-3 * model.features
         enter, leave, stay = np.exp(model.transitions)
-        before = np.vstack([np.zeros(runs), forward])
-        ahead = np.vstack([odds * backward, np.zeros(runs)])
-        parts = np.stack([enter * ahead, leave * before, stay * before * ahead])
-        expected = (parts / (1 + parts.sum(axis=0))).sum(axis=(1, 2))
+        expected, clean = np.zeros(3), np.zeros(runs)
+        for before, ahead in zip([clean, *forward], [*(odds * backward), clean]):
+            parts = np.stack([enter * ahead, leave * before, stay * before * ahead])
+            expected += (parts / (1 + parts.sum(axis=0))).sum(axis=1)
         for value, total, change in ((model.features, past[0], slope),
                                      (model.transitions, past[1], seen - expected - 1e-3 * model.transitions)):
             total += change ** 2
