@@ -21,7 +21,7 @@ from pitwall.llm.words import LOWER, Words, hash_words, row_slices
 FEATURES = 1 << 22
 PREFIXES = (4, 5)
 RUN = 64
-UNSEEN = -1.0
+UNSEEN = -2.0
 
 
 class ToxicityModel(NamedTuple):
@@ -90,13 +90,14 @@ def marginals(model: ToxicityModel, words: Words) -> np.ndarray:
 
 
 def _summary(chances: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """What a document's score is made of: a constant, its highest marginal and their sum."""
+    """What a document's score is made of: a constant, its highest marginal, and the sum of
+    those that tag a word, so that a long text gathers nothing from its many small ones."""
     out = np.zeros((len(first) - 1, 3))
     out[:, 0] = 1
     filled = np.flatnonzero(np.diff(first))
     if len(filled):
         out[filled, 1] = np.maximum.reduceat(chances, first[:-1][filled])
-        out[filled, 2] = np.log1p(np.add.reduceat(chances, first[:-1][filled]))
+        out[filled, 2] = np.log1p(np.add.reduceat(np.where(chances >= 0.5, chances, 0), first[:-1][filled]))
     return out
 
 
@@ -112,7 +113,7 @@ def _token_labels(features: np.ndarray, doc: np.ndarray, toxic: np.ndarray) -> n
         pairs = np.unique((before * count + kind) * 2 + toxic[doc])
         bad, good = (np.bincount(pairs[pairs % 2 == t] // 2 % count, minlength=count) for t in (1, 0))
         rate = (bad + 0.1) / (toxic[doc].sum() + 1) / ((good + 0.1) / ((~toxic[doc]).sum() + 1))
-        marked |= ((rate > 20) & (bad >= 10))[kind]
+        marked |= ((rate > 20) & (bad >= 5))[kind]
     return marked & toxic[doc]
 
 
