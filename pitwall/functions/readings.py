@@ -43,9 +43,26 @@ def _c(c: Column | str) -> Column:
 
 
 def parse_reading(value: Column | str) -> Column:
-    """Parse a reading (text or UTF-8 bytes) into a struct of text fields plus ``_corrupt``."""
-    v = _c(value).cast("string")
-    return F.from_json(v, READING_SCHEMA, _PERMISSIVE)
+    """Parse a reading (text or UTF-8 bytes) into a struct of text fields, NULL if the value
+    is not exactly one JSON object.
+
+    It is parsed as the only element of an array, since the parser passes over what follows a
+    first object.
+    """
+    one = F.from_json(F.concat(F.lit("["), readable(value), F.lit("]")), T.ArrayType(READING_SCHEMA),
+                      {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    return F.when(F.size(one) == 1, one[0])
+
+
+def readable(value: Column | str) -> Column:
+    """Bytes as text, with U+FFFD for what is no valid UTF-8, such as a character cut in two."""
+    return F.make_valid_utf8(_c(value).cast("string"))
+
+
+def encode_reading(topic: Column | str, datetime: Column | str, track: Column | str, value: Column | str) -> Column:
+    """A reading as the JSON text that :func:`parse_reading` reads, its measure named by topic."""
+    fields = [F.when(_c(topic) == t, _c(value)).alias(f) for t, f in MEASURE_BY_TOPIC.items()]
+    return F.to_json(F.struct(_c(datetime).alias("datetime"), _c(track).alias("track"), *fields))
 
 
 def is_object(parsed: Column) -> Column:
@@ -68,8 +85,12 @@ def measure(parsed: Column, field: str) -> Column:
 
 
 def parse_envelope(body: Column | str) -> Column:
-    """Parse a notification envelope; its ``Message`` holds the readings array as text."""
-    return F.from_json(_c(body), ENVELOPE_SCHEMA, _PERMISSIVE)
+    """Parse a notification envelope; its ``Message`` holds the readings array as text.
+
+    NULL if ``Message`` is anything but text, such as an array itself.
+    """
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(_c(body)), "$.Message", "variant"))
+    return F.when(kind == "STRING", F.from_json(_c(body), ENVELOPE_SCHEMA, _PERMISSIVE))
 
 
 def batch_elements(message: Column | str) -> Column:

@@ -9,11 +9,6 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from pitwall.operators.store import Warehouse
 
 
-def high_water_mark(target: DataFrame, cursor: str) -> Column:
-    """The target's largest cursor value, as a scalar subquery (NULL when empty)."""
-    return target.select(F.max(cursor)).scalar()
-
-
 def newer_than(batch: DataFrame, cursor: str, mark: Column | None) -> DataFrame:
     """Rows strictly above the mark.
 
@@ -60,26 +55,38 @@ def with_load_time(batch: DataFrame, loaded_at: Column) -> DataFrame:
 
 
 class CursorLog:
-    """Cursors used by incremental runs, saved per (table, run id) so a replay reuses them."""
+    """Cursors that incremental runs start from, saved per (table, run id) so a replay reuses
+    them. A null cursor is that of a first build, or of an empty table."""
 
     LAYER, NAME = "state", "cursors"
 
     def __init__(self, warehouse: Warehouse):
         self.wh = warehouse
 
-    def save(self, table: str, run_id: str, cursor: DataFrame) -> None:
-        """``cursor`` is a one-row, one-column DataFrame holding the cursor value."""
-        row = cursor.select(F.lit(table).alias("table_name"), F.lit(run_id).alias("run_id"),
-                            F.col(cursor.columns[0]).cast("string").alias("cursor"))
-        self.wh.append(row, self.LAYER, self.NAME)
-
-    def lookup(self, table: str, run_id: str) -> DataFrame | None:
-        """The saved cursor row of a run, or None when the run has not been seen."""
-        if not self.wh.exists(self.LAYER, self.NAME):
-            return None
-        rows = (self.wh.read(self.LAYER, self.NAME)
-                .where((F.col("table_name") == table) & (F.col("run_id") == run_id)))
-        return rows if rows.take(1) else None
+    def save(self, table: str, run_id: str, cursor: object, first_build: bool = False) -> None:
+        text = None if cursor is None else str(cursor)
+        self.wh.append(self.wh.spark.createDataFrame(
+            [(table, run_id, text, first_build)],
+            "table_name string, run_id string, cursor string, first_build boolean"), self.LAYER, self.NAME)
+
+    def _of(self, table: str) -> DataFrame | None:
+        return self.all().where(F.col("table_name") == table) if self.wh.exists(self.LAYER, self.NAME) else None
+
+    def lookup(self, table: str, run_id: str) -> tuple[str | None, bool] | None:
+        """(cursor, whether it is a first build) of a run, or None when it has not been seen."""
+        rows = self._of(table)
+        row = rows.where(F.col("run_id") == run_id).first() if rows is not None else None
+        return None if row is None else (row.cursor, row.first_build)
+
+    def latest(self, table: str, kind: str) -> object:
+        """The largest cursor saved for a table, cast to ``kind``; None when there is none."""
+        rows = self._of(table)
+        return None if rows is None else rows.agg(F.max(F.col("cursor").cast(kind))).first()[0]
+
+    def started(self, table: str) -> bool:
+        """Whether any run of the table has been saved."""
+        rows = self._of(table)
+        return rows is not None and bool(rows.take(1))
 
     def all(self) -> DataFrame:
         return self.wh.read(self.LAYER, self.NAME)

@@ -1,7 +1,10 @@
-"""Where the warehouse keeps its tables: one Parquet folder per (layer, table) under a root."""
+"""Where the warehouse keeps its tables: one folder per (layer, table) under a root."""
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,9 +14,11 @@ from pitwall.session import ensure_checkpoint_dir, run_dir
 class Warehouse:
     """Layered table locations under one shared root folder.
 
-    Writes are plain Parquet overwrites or appends; merges are computed as DataFrames first,
-    materialised with ``checkpoint()`` (lineage cut, stored in the shared checkpoint folder),
-    and then written over the target. A single writer per table is assumed.
+    Every build of a table and every load added to it is a Parquet folder of its own, named by
+    time. A table is its newest complete build and the complete loads since; of a load that was
+    run again, the newest try counts. So a failed write changes nothing, a job may read the
+    table that it replaces, and no file is ever deleted. Tables appended to by partition, and
+    those that a stream writes itself, are plain folders. A single writer per table is assumed.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -28,37 +33,62 @@ class Warehouse:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
+    def _parts(self, layer: str, name: str) -> list[str]:
+        """Complete folders that make up the table, oldest first."""
+        to_path = self.spark._jvm.org.apache.hadoop.fs.Path
+        base = self.path(layer, name)
+        files = to_path(base).getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not files.exists(to_path(base)):
+            return []
+        names = sorted(f.getPath().getName() for f in files.listStatus(to_path(base)))
+        parts: dict[str, str] = {}
+        for part in names:
+            stamp, _, load = part.partition("-")
+            if stamp.startswith("at") and load and files.exists(to_path(f"{base}/{part}/_SUCCESS")):
+                if load == "build":
+                    parts.clear()
+                parts[load] = f"{base}/{part}"
+        return list(parts.values())
+
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+        return self.spark.read.parquet(*(self._parts(layer, name) or [self.path(layer, name)]))
 
     def exists(self, layer: str, name: str) -> bool:
         try:
-            self.spark.read.parquet(self.path(layer, name)).schema
+            self.read(layer, name).schema
             return True
         except AnalysisException:
             return False
 
-    def overwrite(self, df: DataFrame, layer: str, name: str,
-                  partition_by: list[str] | None = None) -> DataFrame:
-        """Replace a table with ``df`` and return the stored table."""
-        w = df
-        if partition_by:
-            # Rebalance on the partition columns: AQE splits hot partition values across
-            # tasks and merges small ones, so each folder gets few, well-sized files.
-            w = df.hint("rebalance", *partition_by)
-        writer = w.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(layer, name))
-        return self.read(layer, name)
+    def _write(self, df: DataFrame, layer: str, name: str, load: str,
+               partition_by: list[str] | None = None) -> DataFrame:
+        path = f"{self.path(layer, name)}/at{time.time_ns():020d}-{load}"
+        df.write.partitionBy(*(partition_by or [])).parquet(path)
+        return self.spark.read.parquet(path)
+
+    def overwrite(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None,
+                  rebalance: bool = True) -> DataFrame:
+        """Replace a table with ``df``, which may be computed from it, and return it as stored.
+
+        Rebalancing splits hot partition values across tasks and merges small ones, so that
+        each folder gets few, well-sized files. Without it nothing is shuffled, which suits a
+        handful of partition values.
+        """
+        if partition_by and rebalance:
+            df = df.hint("rebalance", *partition_by)
+        return self._write(df, layer, name, "build", partition_by)
+
+    def add_load(self, df: DataFrame, layer: str, name: str, load: str) -> DataFrame:
+        """Add the rows of one load and return them; the same load run again replaces them."""
+        return self._write(df, layer, name, f"load-{load}")
 
     def append(self, df: DataFrame, layer: str, name: str,
                partition_by: list[str] | None = None) -> DataFrame:
         """Add rows to a table without rewriting its existing files."""
-        writer = df.write.mode("append")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(layer, name))
+            df.write.mode("append").partitionBy(*partition_by).parquet(self.path(layer, name))
+        else:
+            self.add_load(df, layer, name, uuid.uuid4().hex)
         return self.read(layer, name)
 
     def replace_partitions(self, df: DataFrame, layer: str, name: str,
@@ -70,9 +100,3 @@ class Warehouse:
         (data.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(self.path(layer, name)))
         return self.read(layer, name)
-
-    def replace_with(self, df: DataFrame, layer: str, name: str,
-                     partition_by: list[str] | None = None) -> DataFrame:
-        """Overwrite a table with a result that may have been computed from that same table."""
-        ensure_checkpoint_dir(self.spark)
-        return self.overwrite(df.checkpoint(eager=True), layer, name, partition_by)

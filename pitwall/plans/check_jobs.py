@@ -10,6 +10,7 @@ from pitwall.functions import utc_instant
 from pitwall.functions.readings import MEASURE_BY_TOPIC, TOPICS
 from pitwall.operators.quality import (Check, duplicate_values, failing_rows, freshness,
                                        run_checks)
+from pitwall.operators.store import Warehouse
 from pitwall.plans import racing, weather
 from pitwall.plans.declared_checks import ALL_CHECKS, STAGING_CHECKS, SENSOR_STAGING
 from pitwall.session import configure
@@ -94,28 +95,29 @@ def run_name_length_failures(spark, source_dir, warehouse=None) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def schema_assertions(raw: RawSource) -> DataFrame:
-    """Declared column types of the sensor staging tables and presence of the qualifying key.
-
-    Only the analysed schemas of the built tables are inspected; no data is read."""
+def schema_assertions(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """Compare the columns of stored tables with the declared types and required columns."""
     rows = []
-    for model, _measure in SENSOR_STAGING.items():
-        df = weather.stage_sensor(raw.sensor_records, model[len("iot_"):])
-        for c in _kind(STAGING_CHECKS[model], "type"):
-            f = {x.name: x for x in df.schema.fields}.get(c.column)
-            ok = f is not None and f.dataType.typeName() == c.arg
-            rows.append((model, c.column, "type", c.arg, "pass" if ok else "fail"))
-    fq = racing.fact_qualifying_result(raw.f1_qualifying, raw.f1_races)
-    for c in _kind(ALL_CHECKS["fact_qualifying_result"], "exists"):
-        rows.append(("fact_qualifying_result", c.column, "exists", None,
-                     "pass" if c.column in fq.columns else "fail"))
-    return raw.spark.createDataFrame(rows, "model string, column_name string, check string, "
-                                           "expected string, status string")
+    for model, table in tables.items():
+        types = {f.name: f.dataType.typeName() for f in table.schema.fields}
+        checks = ALL_CHECKS[model]
+        rows += [(model, c.column, "type", c.arg, "pass" if types.get(c.column) == c.arg else "fail")
+                 for c in _kind(checks, "type")]
+        rows += [(model, c.column, "exists", None, "pass" if c.column in types else "fail")
+                 for c in _kind(checks, "exists")]
+    return spark.createDataFrame(rows, "model string, column_name string, check string, "
+                                       "expected string, status string")
 
 
 def run_schema_assertions(spark, source_dir, warehouse=None) -> DataFrame:
-    """Type checks of the sensor staging tables and the qualifying key presence check."""
-    return schema_assertions(_raw(spark, source_dir))
+    """Build the sensor staging tables and the qualifying fact, then check them as stored."""
+    raw = _raw(spark, source_dir)
+    wh = warehouse or Warehouse.fresh(spark, "schema_assertions")
+    tables = {model: wh.overwrite(weather.stage_sensor(raw.sensor_records, model[len("iot_"):]), "staging", model)
+              for model in SENSOR_STAGING}
+    tables["fact_qualifying_result"] = wh.overwrite(
+        racing.fact_qualifying_result(raw.f1_qualifying, raw.f1_races), "marts", "fact_qualifying_result")
+    return schema_assertions(spark, tables)
 
 
 def sensor_freshness(records: DataFrame, as_of, warn_after_seconds: int = 3600) -> DataFrame:
@@ -169,6 +171,7 @@ def check_suite(spark: SparkSession, models: dict[str, DataFrame],
 
 
 def run_warehouse_check_suite(spark, source_dir, warehouse=None) -> DataFrame:
-    """Run all 82 declared checks over the staging and mart tables."""
-    raw = _raw(spark, source_dir)
-    return check_suite(spark, built_models(raw))
+    """Build and store every checked model, then run all 82 declared checks on what was stored."""
+    wh = warehouse or Warehouse.fresh(spark, "warehouse_check_suite")
+    models = built_models(_raw(spark, source_dir))
+    return check_suite(spark, {name: wh.overwrite(df, "checked", name) for name, df in models.items()})

@@ -4,21 +4,21 @@ upserts, type-2 history and retention."""
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from pitwall.functions import surrogate_key, utc_instant
 from pitwall.operators.history import as_of, scd2_merge, scd2_versions
-from pitwall.operators.incremental import (CursorLog, delete_insert, high_water_mark,
-                                           newer_than, upsert_latest, with_load_time)
+from pitwall.operators.incremental import (CursorLog, delete_insert, newer_than, upsert_latest,
+                                           with_load_time)
 from pitwall.operators.ordered import running_max_before
 from pitwall.operators.retention import apply_retention
 from pitwall.operators.store import Warehouse
 from pitwall.plans import weather
 from pitwall.session import configure
-from pitwall.sources.extract import extract_sliced, id_bounds
 from pitwall.sources.schemas import RESULTS
-from pitwall.sources.tables import RawSource, read_table
+from pitwall.sources.tables import RawSource
 
 RESULT_COLUMNS = [f.name for f in RESULTS.fields]
 DEFAULT_CUT = (2026, 3, 15, 0, 0, 0)
@@ -50,29 +50,40 @@ def run_append_race_results(spark, source_dir, warehouse=None, loaded_at=None) -
     raw, wh = _setup(spark, source_dir, warehouse, "append_race_results")
     batch = with_load_time(raw.f1_results.select(*RESULT_COLUMNS),
                            _instant(loaded_at, (2026, 3, 1, 6, 0, 0)))
-    return wh.append(batch, "raw", "f1_results")
+    return wh.append(batch, "raw", "f1_results_loaded")
 
 
-def run_extract_results_full(spark, source_dir, warehouse=None, n: int = 8) -> DataFrame:
-    """Copy the whole result table into the raw layer, read as ``n`` resultid ranges."""
+def run_extract_results_full(spark, source_dir, warehouse=None, n: int = 8,
+                             source: DataFrame | None = None) -> DataFrame:
+    """Copy the whole result table into the raw layer, as ``n`` ranges of resultid.
+
+    ``source`` is the table to copy, for example from ``read_jdbc_sliced``, instead of the
+    Parquet table. It is scanned once."""
     raw, wh = _setup(spark, source_dir, warehouse, "extract_results_full")
-    src = lambda pred: read_table(spark, source_dir, "f1_results").where(pred)
-    lo, hi = id_bounds(raw.f1_results, "resultid")
-    copy = extract_sliced(src, "resultid", lo or 0, hi or 0, n).select(*RESULT_COLUMNS)
-    return wh.overwrite(copy, "raw", "f1_results")
+    rows = (source if source is not None else raw.f1_results).select(*RESULT_COLUMNS)
+    return wh.overwrite(rows.repartitionByRange(n, "resultid"), "raw", "f1_results")
+
 
+def run_extract_results_incremental(spark, source_dir, warehouse=None, after: int | None = None,
+                                    run_id: str | None = None, source: DataFrame | None = None) -> DataFrame:
+    """Copy results with resultid past a cursor to raw.f1_results_extracted; return those copied.
 
-def run_extract_results_incremental(spark, source_dir, warehouse=None,
-                                    after: int | None = None, run_id: str = "1") -> DataFrame:
-    """Copy results with resultid past the saved cursor ``after``, append them to the raw
-    table, and save the new cursor (largest id copied, or ``after`` when nothing is new)."""
+    The cursor is ``after``, or else the largest resultid that earlier runs reached. A run
+    repeated under its ``run_id`` starts from its first cursor again and replaces its rows."""
     raw, wh = _setup(spark, source_dir, warehouse, "extract_results_incremental")
-    src = raw.f1_results.where(F.col("resultid").isNotNull())
-    if after is not None:
-        src = src.where(F.col("resultid") > F.lit(after))
-    copied = wh.append(src.select(*RESULT_COLUMNS), "raw", f"f1_results_run_{run_id}")
-    new_cursor = copied.select(F.coalesce(F.max("resultid"), F.lit(after).cast("long")))
-    CursorLog(wh).save("f1_results", run_id, new_cursor)
+    log, table, run_id = CursorLog(wh), "f1_results_extracted", run_id or uuid.uuid4().hex
+    seen = log.lookup(table, run_id)
+    if seen is None:
+        start = after if after is not None else log.latest(f"{table} reached", "long")
+        log.save(table, run_id, start, first_build=start is None)
+    else:
+        start = seen[0]
+    rows = (source if source is not None else raw.f1_results).where(F.col("resultid").isNotNull())
+    if start is not None:
+        rows = rows.where(F.col("resultid") > F.lit(int(start)))
+    copied = wh.add_load(rows.select(*RESULT_COLUMNS), "raw", table, run_id)
+    reached = copied.agg(F.max("resultid")).first()[0]
+    log.save(f"{table} reached", run_id, start if reached is None else reached)
     return copied
 
 
@@ -85,19 +96,23 @@ def _air_readings(raw: RawSource) -> DataFrame:
 
 
 def incremental_run(wh: Warehouse, table: str, layer: str, batch: DataFrame, cursor: str,
-                    keys: list[str], run_id: str) -> DataFrame:
-    """One strict-cursor run: reuse the cursor saved for ``run_id`` on a replay, otherwise
-    read it from the stored table and save it; then delete-and-insert the newer rows."""
+                    run_id: str) -> DataFrame:
+    """One strict-cursor run: add the rows of ``batch`` past the table's largest cursor value.
+
+    All of them lie above every stored row, so nothing stored has to be replaced. The cursor is
+    saved under ``run_id`` first; a replay starts from it and replaces only its own rows. A
+    table without a build and without saved runs is a first build, which takes every row."""
     log = CursorLog(wh)
-    target = wh.read(layer, table)
+    kind = dict(batch.dtypes)[cursor]
     saved = log.lookup(table, run_id)
     if saved is None:
-        log.save(table, run_id, target.select(F.max(cursor)))
-        saved = log.lookup(table, run_id)
-    ctype = dict(target.dtypes)[cursor]
-    mark = saved.select(F.col("cursor").cast(ctype)).scalar()
-    increment = newer_than(batch, cursor, mark)
-    return wh.replace_with(delete_insert(target, increment, keys), layer, table)
+        first = not log.started(table) and not wh.exists(layer, table)
+        mark = None if first else wh.read(layer, table).agg(F.max(F.col(cursor)).cast("string")).first()[0]
+        log.save(table, run_id, mark, first)
+        saved = mark, first
+    mark, first = saved
+    wh.add_load(newer_than(batch, cursor, None if first else F.lit(mark).cast(kind)), layer, table, run_id)
+    return wh.read(layer, table)
 
 
 def run_sensor_high_water_mark(spark, source_dir, warehouse=None, cut=None,
@@ -105,16 +120,14 @@ def run_sensor_high_water_mark(spark, source_dir, warehouse=None, cut=None,
     """One incremental run of the air-temperature staging table with a strict datetime cursor.
 
     Readings appended up to ``cut`` form the stored table; later ones are the arriving batch.
-    Only readings newer than the stored table's largest datetime load, by delete-and-insert
-    on (datetime, track)."""
+    Only readings newer than the stored table's largest datetime load."""
     raw, wh = _setup(spark, source_dir, warehouse, "sensor_high_water_mark")
     at = _instant(cut, DEFAULT_CUT)
     r = _air_readings(raw)
     cols = ["datetime", "datetime_minute", "track", "air_temperature"]
     wh.overwrite(r.where(F.col("timestamp") <= at).select(*cols), "staging", "iot_air_temp")
     batch = r.where(F.col("timestamp") > at).select(*cols)
-    return incremental_run(wh, "iot_air_temp", "staging", batch, "datetime",
-                           ["datetime", "track"], run_id)
+    return incremental_run(wh, "iot_air_temp", "staging", batch, "datetime", run_id)
 
 
 def _minute_rows(r: DataFrame) -> DataFrame:
@@ -131,8 +144,8 @@ def run_delete_insert_minute_readings(spark, source_dir, warehouse=None, cut=Non
     target = wh.overwrite(_minute_rows(r.where(F.col("timestamp") <= at)), "marts",
                           "iot_air_temp_1min")
     batch = _minute_rows(r.where(F.col("timestamp") > at))
-    return wh.replace_with(delete_insert(target, batch, ["datetime_minute", "track"]),
-                           "marts", "iot_air_temp_1min")
+    return wh.overwrite(delete_insert(target, batch, ["datetime_minute", "track"]),
+                        "marts", "iot_air_temp_1min")
 
 
 def run_minute_high_water_mark(spark, source_dir, warehouse=None, cut=None,
@@ -144,8 +157,7 @@ def run_minute_high_water_mark(spark, source_dir, warehouse=None, cut=None,
     r = _air_readings(raw)
     wh.overwrite(_minute_rows(r.where(F.col("timestamp") <= at)), "marts", "iot_air_temp_1min")
     batch = _minute_rows(r.where(F.col("timestamp") > at))
-    return incremental_run(wh, "iot_air_temp_1min", "marts", batch, "datetime_minute",
-                           ["datetime_minute", "track"], run_id)
+    return incremental_run(wh, "iot_air_temp_1min", "marts", batch, "datetime_minute", run_id)
 
 
 def run_late_sensor_readings(spark, source_dir, warehouse=None,
@@ -166,23 +178,35 @@ def run_late_sensor_readings(spark, source_dir, warehouse=None,
 
 def _sync_runs(syncs: DataFrame) -> list:
     """The distinct sync times, ascending: a short list of run clocks."""
-    return [r[0] for r in syncs.select("synced_at").distinct().orderBy("synced_at").collect()]
+    return [r[0] for r in syncs.where("synced_at is not null").select("synced_at").distinct().orderBy("synced_at").collect()]
+
+
+def _apply_new_syncs(wh: Warehouse, table: str, syncs: DataFrame, step) -> DataFrame | None:
+    """Apply the syncs later than the last one applied to the stored table, in order.
+
+    The time of each is saved, also of one that changes nothing, so an older sync that comes
+    again is passed over. If a run ends between a build and its note, the sync is applied twice,
+    which leaves the table as it is."""
+    log = CursorLog(wh)
+    last = log.latest(table, "timestamp")
+    now = wh.read("staging", table) if wh.exists("staging", table) else None
+    for run_at in _sync_runs(syncs):
+        if last is None or run_at > last:
+            now = wh.overwrite(step(now, run_at), "staging", table)
+            log.save(table, str(run_at), run_at)
+    return now
 
 
 def run_status_upsert_latest(spark, source_dir, warehouse=None) -> DataFrame:
     """Apply each status sync in order to a current table keyed by statusid (newest wins)."""
     raw, wh = _setup(spark, source_dir, warehouse, "status_upsert_latest")
     syncs = raw.f1_status_syncs.select("statusid", "status", "synced_at")
-    current = None
-    for i, run_at in enumerate(_sync_runs(syncs)):
+
+    def step(current: DataFrame | None, run_at) -> DataFrame:
         batch = syncs.where(F.col("synced_at") == F.lit(run_at)).dropDuplicates()
-        # Each batch writes a new version of the table from the previous one, so the step
-        # never overwrites what it reads and a failed step leaves the last version intact.
-        current = wh.overwrite(upsert_latest(current, batch, ["statusid"], "synced_at"),
-                               "staging", f"f1_status_current/version={i:05d}")
-    if current is None:
-        return syncs.limit(0)
-    return current
+        return upsert_latest(current, batch, ["statusid"], "synced_at")
+    current = _apply_new_syncs(wh, "f1_status_current", syncs, step)
+    return syncs.limit(0) if current is None else current
 
 
 def run_status_history_scd2(spark, source_dir, warehouse=None) -> DataFrame:
@@ -190,15 +214,12 @@ def run_status_history_scd2(spark, source_dir, warehouse=None) -> DataFrame:
     the history table is written after every run."""
     raw, wh = _setup(spark, source_dir, warehouse, "status_history_scd2")
     syncs = raw.f1_status_syncs.select("statusid", "status", "synced_at")
-    history = None
-    for i, run_at in enumerate(_sync_runs(syncs)):
+
+    def step(history: DataFrame | None, run_at) -> DataFrame:
         source = syncs.where(F.col("synced_at") == F.lit(run_at))
-        merged = scd2_merge(history, source, ["statusid"], ["status"], F.lit(run_at))
-        # One stored version per run, written from the previous version.
-        history = wh.overwrite(merged, "staging", f"f1_status_history/version={i:05d}")
-    if history is None:
-        return scd2_versions(syncs, ["statusid"], ["status"], "synced_at")
-    return history
+        return scd2_merge(history, source, ["statusid"], ["status"], F.lit(run_at))
+    history = _apply_new_syncs(wh, "f1_status_history", syncs, step)
+    return scd2_versions(syncs, ["statusid"], ["status"], "synced_at") if history is None else history
 
 
 def run_status_as_of(spark, source_dir, warehouse=None, at=None) -> DataFrame:
@@ -218,5 +239,5 @@ def run_retention_tiers(spark, source_dir, warehouse=None, as_of_time=None,
     raw, wh = _setup(spark, source_dir, warehouse, "retention_tiers")
     at = _instant(as_of_time, (2026, 4, 10))
     kept = apply_retention(raw.sensor_records, "timestamp", at, archive_days, expire_days)
-    stored = wh.overwrite(kept, "raw", "sensor_records", partition_by=["tier"])
+    stored = wh.overwrite(kept, "raw", "sensor_records", partition_by=["tier"], rebalance=False)
     return stored.select("topic", "partition", "offset", "tier")

@@ -25,7 +25,7 @@ def build_staging(spark: SparkSession, raw: RawSource, wh: Warehouse, topic: str
     name = f"iot_{topic}"
     stored = store_and_check(spark, wh, "staging", name,
                              weather.stage_sensor(raw.sensor_records, topic))
-    CursorLog(wh).save(name, FIRST_BUILD, stored.select(F.max("datetime")))
+    CursorLog(wh).save(name, FIRST_BUILD, stored.agg(F.max("datetime").cast("string")).first()[0], first_build=True)
     return stored
 
 
@@ -33,7 +33,7 @@ def build_minute(spark: SparkSession, wh: Warehouse, staged: DataFrame, topic: s
     """First build of one per-minute table from its stored staging table."""
     name = f"iot_{topic}_1min"
     stored = store_and_check(spark, wh, "marts", name, weather.minute_table(staged, topic))
-    CursorLog(wh).save(name, FIRST_BUILD, stored.select(F.max("datetime_minute")))
+    CursorLog(wh).save(name, FIRST_BUILD, stored.agg(F.max("datetime_minute").cast("string")).first()[0], first_build=True)
     return stored
 
 

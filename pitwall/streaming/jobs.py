@@ -34,12 +34,13 @@ def append_new(wh: Warehouse, rows: DataFrame, layer: str, name: str, keys: list
                partition_by: list[str] | None = None) -> None:
     """Append the rows whose key is not stored yet (the replay guard of a batch).
 
-    Only the batch's keys meet the stored table; a small batch is broadcast against it.
+    The stored keys are first narrowed to those of the batch. There the small batch can be
+    broadcast, so the stored table is read where it lies and not shuffled.
     """
     fresh = rows.dropDuplicates(keys)
     if wh.exists(layer, name):
-        stored = wh.read(layer, name).select(*keys)
-        fresh = fresh.join(stored, keys, "left_anti")
+        stored = wh.read(layer, name).select(*keys).join(rows.select(*keys).distinct(), keys, "left_semi")
+        fresh = fresh.join(stored.distinct(), keys, "left_anti")
     wh.append(fresh, layer, name, partition_by)
 
 
@@ -157,34 +158,23 @@ def run_fan_out_notifications(spark, source_dir, warehouse=None, source_glob: st
             drain(q)
         except Exception as e:  # one subscriber's failure must not stop the others
             errors[sink] = e
-    parts = [wh.read("outbox", f"fanout_{s}") for s in sinks
-             if s not in errors and wh.exists("outbox", f"fanout_{s}")]
-    if errors and not parts:
-        raise next(iter(errors.values()))
+    if errors:
+        raise RuntimeError(f"delivery failed for {', '.join(errors)}; run again to resume") from next(iter(errors.values()))
+    parts = [wh.read("outbox", f"fanout_{s}") for s in sinks]
     return reduce(DataFrame.unionByName, parts).select("sink", *IDENTITY, "value")
 
 
 # ---------------------------------------------------------- incremental sensor loads
 
 def incremental_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Advance the four staging tables, then the four minute tables from stored staging,
+    """Advance the four staging tables, then the four minute tables by the newly staged rows,
     each with its own strict cursor saved under the batch id (reused on replay)."""
+    run_id = f"stream-{batch_id}"
     for topic in TOPICS:
-        field = MEASURE_BY_TOPIC[topic]
-        staged = weather.stage_sensor(batch, topic)
-        name = f"iot_{topic}"
-        if not wh.exists("staging", name):
-            wh.overwrite(staged, "staging", name)
-        else:
-            incremental_run(wh, name, "staging", staged, "datetime", ["datetime", "track"],
-                            str(batch_id))
-        minutes = weather.minute_table(wh.read("staging", name), topic)
-        mname = f"iot_{topic}_1min"
-        if not wh.exists("marts", mname):
-            wh.overwrite(minutes, "marts", mname)
-        else:
-            incremental_run(wh, mname, "marts", minutes, "datetime_minute",
-                            ["datetime_minute", "track"], str(batch_id))
+        staged = incremental_run(wh, f"iot_{topic}", "staging", weather.stage_sensor(batch, topic),
+                                 "datetime", run_id)
+        incremental_run(wh, f"iot_{topic}_1min", "marts", weather.minute_table(staged, topic),
+                        "datetime_minute", run_id)
 
 
 def run_sensor_incremental_load(spark, source_dir, warehouse=None,
