@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pitwall.functions import utc_instant
 from pitwall.functions.readings import MEASURE_BY_TOPIC, TOPICS
-from pitwall.operators.quality import (Check, duplicate_values, failing_rows, freshness,
-                                       run_checks)
+from pitwall.operators.quality import (Check, duplicate_values, failing_rows, run_checks)
 from pitwall.operators.store import Warehouse
 from pitwall.plans import racing, weather
 from pitwall.plans.declared_checks import ALL_CHECKS, STAGING_CHECKS, SENSOR_STAGING
