@@ -1,8 +1,9 @@
 """Benchmark passages inside documents, found by latent semantic search.
 
-Passages are vectors of word weights (TF-IDF) in a space spanned by the leading singular vectors
-of the benchmark's passages. Windows of the documents that point the same way as an item are
-then compared with it word by word.
+Passages are vectors of word weights (TF-IDF) in spaces spanned by the singular vectors of groups
+of the benchmark's passages. A group has no more passages than its space has dimensions, so each
+one lies in it whole. Windows of the documents that point the same way as an item are then compared
+with it word by word.
 """
 
 from __future__ import annotations
@@ -15,16 +16,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.words import hash_words, mix, row_slices
+from pitwall.llm.words import hash_words, row_slices
 
 #: Words are numbered by hash. This bounds every table of weights.
 TERMS = 1 << 18
-RANK = 256
+#: Dimensions of a space, and so the items of a group, at most. A group of long items has fewer: it
+#: ends before it has more than WORDS words.
+RANK, WORDS = 256, 1 << 17
 #: Words that make up more than this part of all have only the weight LIGHT.
 COMMON, LIGHT = 1e-3, np.float32(0.1)
 STEP = 8
-#: Items searched in one pass over the documents.
-ITEMS = 10_000
+#: Items read at once, and numbers in the tables of the groups searched in one pass, at most.
+ITEMS, NUMBERS = 10_000, 1 << 26
 #: Parts of an item's cosine with a window holding it unchanged, and of its words in order.
 SIMILAR, OVERLAP, WITH_ANSWER = 0.7, 0.8, 0.6
 
@@ -37,16 +40,12 @@ class Item(NamedTuple):
     answer: np.ndarray
 
 
-class Index(NamedTuple):
-    """Term weights; the row of each term in the tables of ``items`` (-1: none); and by window
-    width the items, a table of terms, the items' places in its columns, and their lowest cosine.
+class Group(NamedTuple):
+    """The row of each term in the tables of ``items`` (-1: none); and by window width the items,
+    a table with a row for each term and a column for each item, and the items' lowest cosine."""
 
-    The table is that of the singular vectors. Where there are fewer items than those, it holds
-    the products with the items already, and each item has a column."""
-
-    weights: np.ndarray
     rows: np.ndarray
-    items: dict[int, tuple[list[Item], np.ndarray, np.ndarray | None, float]]
+    items: dict[int, tuple[list[Item], np.ndarray, float]]
 
 
 def _terms(hashes: np.ndarray) -> np.ndarray:
@@ -76,51 +75,17 @@ def term_weights(texts: DataFrame) -> np.ndarray:
     return np.maximum(np.log(COMMON * counts.sum() / counts), LIGHT).astype(np.float32)
 
 
-def _products(weights, basis):
-    """Partial sums of A'(A basis) for passages A, one row per term that occurs."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            words = hash_words(batch.column(0))
-            for a, b in zip(words.first[:-1], words.first[1:]):
-                terms, counts = np.unique(_terms(words.hashes[a:b]), return_counts=True)
-                values = counts * weights.value[terms]
-                if len(terms):
-                    values /= np.linalg.norm(values)
-                    for term, row in zip(terms.tolist(), np.outer(values, values @ basis(terms))):
-                        sums[term] = sums.get(term, 0) + row
-        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array(
-            [r.astype(np.float32) for r in sums.values()], pa.list_(pa.float32()))], ["term", "sums"])
-    return run
-
-
-def singular_vectors(passages: DataFrame, weights: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray]:
-    """Terms, and their rows in the leading right singular vectors of the passages' TF-IDF matrix.
-
-    Randomised: the matrix is applied to random directions, then to an orthonormal basis of
-    what comes out. Only sums by term, TERMS rows of ``rank`` numbers at most, reach the driver.
-    """
-    context = passages.sparkSession.sparkContext
-    shared = context.broadcast(weights)
-
-    def applied(basis) -> tuple[np.ndarray, np.ndarray]:
-        parts = (passages.select("text").mapInArrow(_products(shared, basis), "term long, sums array<float>")
-                 .select("term", F.posexplode("sums").alias("place", "part"))
-                 .groupBy("term", "place").agg(F.sum("part").alias("part"))
-                 .groupBy("term").agg(F.array_sort(F.collect_list(F.struct("place", "part"))).alias("s"))
-                 .select("term", F.col("s.part").alias("sums")).orderBy("term").toPandas())
-        return parts["term"].to_numpy(np.int64), np.array(parts["sums"].tolist(), float).reshape(len(parts), -1)
-
-    columns = np.arange(rank, dtype=np.uint64)
-    signs = lambda terms: (mix(terms.astype(np.uint64)[:, None] * np.uint64(rank) + columns) >> np.uint64(63)) * 2.0 - 1
-    terms, spread = applied(signs)
-    if not len(terms):
-        return terms, np.zeros((0, 1))
-    basis = np.linalg.qr(spread)[0]
-    sent = context.broadcast((terms, basis))
-    _, image = applied(lambda some: sent.value[1][np.searchsorted(sent.value[0], some)])
-    sizes, turn = np.linalg.eigh(basis.T @ image)
-    return terms, basis @ turn[:, sizes > 1e-6 * max(sizes.max(), 1e-12)]
+def singular_vectors(passages: list[np.ndarray], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Terms, and their rows in the right singular vectors of the TF-IDF matrix of ``passages``."""
+    terms = np.unique(np.concatenate(passages))
+    matrix = np.zeros((len(passages), len(terms)), np.float32)
+    for row, own in zip(matrix, passages):
+        used, counts = np.unique(own, return_counts=True)
+        row[np.searchsorted(terms, used)] = counts * weights[used]
+        row /= np.linalg.norm(row)
+    sizes, turn = np.linalg.eigh((matrix @ matrix.T).astype(float))
+    kept = sizes > 1e-6 * sizes.max()
+    return terms, matrix.T @ (turn[:, kept] / np.sqrt(sizes[kept])).astype(np.float32)
 
 
 def window_width(words: int) -> int:
@@ -131,44 +96,65 @@ def window_width(words: int) -> int:
     return width
 
 
-def build_index(benchmark: DataFrame, weights: np.ndarray) -> Index:
-    """Index ITEMS benchmark items at most (item_id, text)."""
-    rows = benchmark.select("item_id", "text").toPandas()
-    terms, space = singular_vectors(benchmark, weights, min(RANK, max(1, len(rows))))
+def build_group(items: list[Item], weights: np.ndarray) -> Group:
+    """The space of RANK items at most, and the items in it."""
+    passages = [_terms(item.words) for item in items]
+    terms, space = singular_vectors(passages, weights)
     place = np.full(TERMS, -1, np.int32)
     place[terms] = np.arange(len(terms))
-    by_width: dict[int, tuple[list[Item], list[np.ndarray], list[float]]] = {}
     usual = float((weights ** 2 * np.exp(-weights)).sum() / np.exp(-weights).sum())
-    texts = [t or "" for t in rows["text"]]
-    words = hash_words(pa.array(texts, pa.string()))
-    last = hash_words(pa.array([t.strip().rpartition("\n")[2] for t in texts], pa.string()))
     # Common words are left out, except for items that have no others.
     needed = weights > LIGHT
-    for a, b in zip(words.first[:-1], words.first[1:]):
-        if not needed[own := _terms(words.hashes[a:b])].any():
+    for own in passages:
+        if not needed[own].any():
             needed[own] = True
     place[~needed] = -1
-    for i, item_id in enumerate(rows["item_id"]):
-        own = words.hashes[words.first[i]:words.first[i + 1]]
-        if not len(own):
-            continue
-        used = _terms(own)
-        used = used[place[used] >= 0]
-        vector = weights[used] @ space[place[used]]
+    by_width: dict[int, tuple[list[Item], list[np.ndarray], list[float]]] = {}
+    for item, own in zip(items, passages):
+        used = own[place[own] >= 0]
         width = window_width(len(own))
-        items, vectors, limits = by_width.setdefault(width, ([], [], []))
-        items.append(Item(item_id, own, last.hashes[last.first[i]:last.first[i + 1]]))
+        members, vectors, limits = by_width.setdefault(width, ([], [], []))
+        members.append(item)
         # The cosine with a window of usual words around the item, and what may go missing of it.
         size = float(weights[used] @ weights[used])
         limits.append(SIMILAR * np.sqrt(size / (size + usual * (width - len(own)))))
-        vectors.append(vector / np.sqrt(size) / limits[-1])
-    space = space.astype(np.float32)
-    tables = {}
-    for width, (items, vectors, limits) in by_width.items():
-        places = np.array(vectors, np.float32).T
-        few = len(items) < space.shape[1]
-        tables[width] = items, space @ places if few else space, None if few else places, min(limits)
-    return Index(weights, place, tables)
+        vectors.append(weights[used] @ space[place[used]] / np.sqrt(size) / limits[-1])
+    return Group(place, {width: (members, space @ np.array(vectors, np.float32).T, min(limits))
+                         for width, (members, vectors, limits) in by_width.items()})
+
+
+def build_groups(benchmark: DataFrame, weights: np.ndarray) -> Iterator[Group]:
+    """Groups of ITEMS benchmark items at most (item_id, text), items of similar length together."""
+    rows = benchmark.select("item_id", "text").toPandas()
+    texts = [t or "" for t in rows["text"]]
+    words = hash_words(pa.array(texts, pa.string()))
+    last = hash_words(pa.array([t.strip().rpartition("\n")[2] for t in texts], pa.string()))
+    group, size = [], 0
+    for i in np.argsort(np.diff(words.first), kind="stable"):
+        own = words.hashes[words.first[i]:words.first[i + 1]]
+        if not len(own):
+            continue
+        if group and (len(group) == RANK or size + len(own) > WORDS):
+            yield build_group(group, weights)
+            group, size = [], 0
+        group.append(Item(int(rows["item_id"][i]), own, last.hashes[last.first[i]:last.first[i + 1]]))
+        size += len(own)
+    if group:
+        yield build_group(group, weights)
+
+
+def _passes(groups: Iterator[Group]) -> Iterator[list[Group]]:
+    """Lists of groups whose tables have NUMBERS numbers together, or one group of more."""
+    some, size = [], 0
+    for group in groups:
+        own = sum(table.size for _, table, _ in group.items.values())
+        if some and size + own > NUMBERS:
+            yield some
+            some, size = [], 0
+        some.append(group)
+        size += own
+    if some:
+        yield some
 
 
 def common_words(a: np.ndarray, b: np.ndarray) -> int:
@@ -195,34 +181,37 @@ def _matches(item: Item, words: np.ndarray) -> float:
     return part if answered else 0.0
 
 
-def _windows(index: Index, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, Item]]:
+def _windows(weights: np.ndarray, groups: list[Group], hashes: np.ndarray,
+             first: np.ndarray) -> Iterator[tuple[int, int, Item]]:
     """(begin, end, item) of windows whose cosine with an item is high enough."""
     terms = _terms(hashes)
-    weight, row = index.weights[terms], index.rows[terms]
-    known = np.append(0, np.cumsum(np.where(row >= 0, weight.astype(float) ** 2, 0)))
+    weight = weights[terms]
     total = np.append(0, np.cumsum(weight.astype(float) ** 2))
     counts = -(-np.diff(first) // STEP)
     begin = (np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)) * STEP + np.repeat(first[:-1], counts)
     limit = np.repeat(first[1:], counts)
-    for width, (items, table, places, least) in index.items.items():
-        end = np.minimum(begin + width, limit)
-        norm = total[end] - total[begin]
-        # The cosine is at most the root of the weight's part that lies in benchmark words.
-        open_ = np.flatnonzero(known[end] - known[begin] >= least ** 2 * norm)
-        for low in range(0, len(open_), 2048):
-            some = open_[low:low + 2048]
-            at = begin[some][:, None] + np.arange(width)
-            inside = at < end[some][:, None]
-            at = np.where(inside, at, 0)
-            place = np.where(inside, row[at], -1)
-            window, where = np.nonzero(place >= 0)
-            if not len(window):
-                continue
-            found, start = np.unique(window, return_index=True)
-            sums = np.add.reduceat(table[place[window, where]] * weight[at[window, where]][:, None], start)
-            cosines = (sums if places is None else sums @ places) / np.sqrt(norm[some[found]])[:, None]
-            for i, j in zip(*np.nonzero(cosines >= 1)):
-                yield int(begin[some[found[i]]]), int(end[some[found[i]]]), items[j]
+    for group in groups:
+        row = group.rows[terms]
+        known = np.append(0, np.cumsum(np.where(row >= 0, weight.astype(float) ** 2, 0)))
+        for width, (items, table, least) in group.items.items():
+            end = np.minimum(begin + width, limit)
+            norm = total[end] - total[begin]
+            # The cosine is at most the root of the weight's part that lies in the group's words.
+            open_ = np.flatnonzero(known[end] - known[begin] >= least ** 2 * norm)
+            for low in range(0, len(open_), 2048):
+                some = open_[low:low + 2048]
+                at = begin[some][:, None] + np.arange(width)
+                inside = at < end[some][:, None]
+                at = np.where(inside, at, 0)
+                place = np.where(inside, row[at], -1)
+                window, where = np.nonzero(place >= 0)
+                if not len(window):
+                    continue
+                found, start = np.unique(window, return_index=True)
+                sums = np.add.reduceat(table[place[window, where]] * weight[at[window, where]][:, None], start)
+                cosines = sums / np.sqrt(norm[some[found]])[:, None]
+                for i, j in zip(*np.nonzero(cosines >= 1)):
+                    yield int(begin[some[found[i]]]), int(end[some[found[i]]]), items[j]
 
 
 def _search(shared):
@@ -232,7 +221,7 @@ def _search(shared):
                 ids, texts = (c.slice(low, high - low) for c in batch.columns)
                 words = hash_words(texts)
                 best: dict[tuple[int, int], float] = {}
-                for a, b, item in _windows(shared.value, words.hashes, words.first):
+                for a, b, item in _windows(*shared.value, words.hashes, words.first):
                     key = int(np.searchsorted(words.first, a, "right")) - 1, item.item_id
                     if best.get(key, 0) < 1:
                         best[key] = max(best.get(key, 0), _matches(item, words.hashes[a:b]))
@@ -252,7 +241,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     or WITH_ANSWER of them and its whole last line. Null, empty and wordless texts and rows
     without an id match nothing. Every text is searched whole.
 
-    The benchmark is searched in blocks of ITEMS items, so what is broadcast is bounded.
+    All groups of items whose tables fit in one broadcast are searched in one pass over the documents.
     """
     docs = docs.where("doc_id is not null").selectExpr("cast(doc_id as long) doc_id", "text")
     benchmark = benchmark.where("item_id is not null").selectExpr("cast(item_id as long) item_id", "text")
@@ -261,8 +250,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, overlap double")
     for block in range(blocks):
         part = benchmark.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block)
-        shared = docs.sparkSession.sparkContext.broadcast(build_index(part, weights))
-        found = found.union(docs.mapInArrow(_search(shared), found.schema))
+        for groups in _passes(build_groups(part, weights)):
+            shared = docs.sparkSession.sparkContext.broadcast((weights, groups))
+            found = found.union(docs.mapInArrow(_search(shared), found.schema))
     return found.groupBy("doc_id", "item_id").agg(F.max("overlap").alias("overlap"))
 
 
