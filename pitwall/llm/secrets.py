@@ -23,7 +23,7 @@ PATTERNS = {
 #: A cheap test that a text can hold a find of the kind at all.
 HINTS = {"assign": r"(?i)(?:passw|secret|token|api_?key)", "access": "AKIA", "endpoint": "://"}
 #: Which kinds complete a weak one.
-PARTNERS = {"random": ["access", "endpoint"], "endpoint": ["access", "random"]}
+PARTNERS = {"random": ["assign", "access", "endpoint"], "endpoint": ["assign", "access", "random"]}
 SPAN = "array<struct<start:int,rank:int,kind:string,end:int>>"
 
 
@@ -57,9 +57,9 @@ def find_secrets(docs: DataFrame, scope: int = 200) -> DataFrame:
 
     Takes ``doc_id`` and ``text`` and ignores other columns. ``strong`` holds the assignments
     whose value has 6 characters or more, the access ids and the long hexadecimal strings;
-    ``linked`` the weak candidates with a complementary part within ``scope`` characters. Both
-    are sorted arrays of (start, rank, kind, end) in code points, the end exclusive. Null and
-    empty texts have none.
+    ``linked`` the weak candidates with a complementary part within ``scope`` characters. A part
+    that overlaps the candidate doesn't complement it. Both are sorted arrays of (start, rank,
+    kind, end) in code points, the end exclusive. Null and empty texts have none.
 
     Parts of one credential never stand in different documents, so the join of the intervals
     stays inside each row and nothing is shuffled.
@@ -69,12 +69,12 @@ def find_secrets(docs: DataFrame, scope: int = 200) -> DataFrame:
     found = found.select("*", *(_finds(F.col("text"), k).alias(k) for k in HINTS), _finds(F.col("text"), "hex").alias("hex"))
     # A random-looking string counts only beside another part, so other texts aren't searched.
     found = found.withColumn("random", F.when(
-        F.size("access") + F.size("endpoint") > 0, _finds(F.col("text"), "random")).otherwise(F.array().cast(SPAN)))
+        F.size("assign") + F.size("access") + F.size("endpoint") > 0, _finds(F.col("text"), "random")).otherwise(F.array().cast(SPAN)))
 
     def near(weak: str) -> Column:
         others = F.concat(*(F.col(k) for k in PARTNERS[weak]))
         return F.filter(F.col(weak), lambda w: F.exists(others, lambda o: (
-            o["start"] <= w["end"] + scope) & (o["end"] >= w["start"] - scope)))
+            o["start"].between(w["end"], w["end"] + scope) | o["end"].between(w["start"] - scope, w["start"]))))
 
     return found.select("doc_id", F.array_sort(F.concat("assign", "access", "hex")).alias("strong"),
                         F.array_sort(F.concat(*map(near, PARTNERS))).alias("linked"))
