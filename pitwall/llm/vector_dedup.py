@@ -8,6 +8,7 @@ another, which finds the links between vectors that never stood close in any ord
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +20,22 @@ from pitwall.llm.tables import components, local_roots, meeting, pair_blocks, st
 
 RUN = 1024
 BLOCK = 2048
+#: Passes over small tables. Real vectors crowd together more than random ones.
+PASSES = 16
+
+
+def pass_count(rows: int, window: int, similarity: float, recall: float) -> int:
+    """How many passes bring a pair at ``similarity`` within ``window`` places in one of them, with
+    a chance of at least ``recall``.
+
+    Two vectors stand so close once their codes share the first bits that leave ``window`` of
+    ``rows`` vectors. They share a bit with a chance that depends on the angle between them.
+    """
+    if rows <= window:
+        return PASSES
+    bit = 1 - math.acos(max(-1.0, min(similarity, 1.0))) / math.pi
+    chance = bit ** math.log2(rows / window)
+    return PASSES if chance >= recall else max(PASSES, math.ceil(math.log(1 - recall) / math.log1p(-chance)))
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -83,7 +100,7 @@ def _placed(codes: DataFrame) -> DataFrame:
     return ordered.join(F.broadcast(starts), "part").withColumn("place", F.col("start") + F.col("nth"))
 
 
-def vector_links(vectors: DataFrame, similarity: float = 0.9, passes: int = 16, bits: int = 48,
+def vector_links(vectors: DataFrame, similarity: float = 0.9, recall: float = 0.995, bits: int = 48,
                  window: int = 32) -> DataFrame:
     """Link vectors whose cosine is at least ``similarity``.
 
@@ -94,7 +111,8 @@ def vector_links(vectors: DataFrame, similarity: float = 0.9, passes: int = 16,
     of different lengths never link. Equal vectors are compared once.
 
     A pair is missed only if no pass brings it, or others that connect it, within ``window``
-    places. More passes find more; a table with many more rows needs more of them.
+    places. The number of passes grows with the table, so that for vectors spread evenly a pair at
+    ``similarity`` is met with a chance of at least ``recall``.
     """
     vectors = vectors.where("vec_id is not null").select(
         F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").alias("vector"))
@@ -103,6 +121,7 @@ def vector_links(vectors: DataFrame, similarity: float = 0.9, passes: int = 16,
     classes = stored(vectors.where(sound).groupBy("vector").agg(
         F.min("vec_id").alias("class_id"), F.count("*").alias("copies")), "vectors")
 
+    passes = pass_count(classes.count(), window, similarity, recall)
     codes = (classes.select("class_id", "vector")
              .mapInArrow(_codes(passes, bits), "class_id long, dims int, codes array<long>")
              .select("class_id", "dims", F.posexplode("codes").alias("pass", "code")))
