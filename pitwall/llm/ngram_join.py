@@ -42,6 +42,14 @@ def signatures(grams: np.ndarray, first: np.ndarray, bands: int, rows: int) -> n
     return out
 
 
+def _contents(grams: np.ndarray, first: np.ndarray) -> pa.Array:
+    """A hash of all n-grams of each text in order."""
+    place = np.arange(len(grams)) - np.repeat(first[:-1], np.diff(first))
+    sums = np.zeros(len(grams) + 1, np.uint64)
+    np.cumsum(mix(grams + place.astype(np.uint64)), out=sums[1:])
+    return pa.array((sums[first[1:]] - sums[first[:-1]]).view(np.int64))
+
+
 def _sign(size: int, bands: int, rows: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -49,13 +57,9 @@ def _sign(size: int, bands: int, rows: int):
                 ids, texts = (c.slice(low, high - low) for c in batch.columns)
                 grams, first = word_groups(hash_words(texts), size)
                 n = np.diff(first)
-                place = np.arange(len(grams)) - np.repeat(first[:-1], n)
-                sums = np.zeros(len(grams) + 1, np.uint64)
-                np.cumsum(mix(grams + place.astype(np.uint64)), out=sums[1:])
-                content = sums[first[1:]] - sums[first[:-1]]
                 signed = signatures(grams, first, bands, rows).view(np.int64)
                 yield pa.RecordBatch.from_arrays([
-                    ids, pa.array(n), pa.array(content.view(np.int64)),
+                    ids, pa.array(n), _contents(grams, first),
                     pa.ListArray.from_arrays(np.arange(len(n) + 1, dtype=np.int32) * bands,
                                              pa.array(signed.ravel()))],
                     ["doc_id", "n_grams", "content", "bands"])
@@ -70,7 +74,8 @@ def _gram_sets(size: int):
                 grams, first = word_groups(hash_words(texts), size)
                 sets = [np.unique(grams[a:b]).view(np.int64) for a, b in zip(first[:-1], first[1:])]
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "grams"])
+                    [ids, _contents(grams, first), pa.array(sets, pa.list_(pa.int64()))],
+                    ["doc_id", "content", "grams"])
     return run
 
 
@@ -100,6 +105,7 @@ def _verify(similarity: float):
         sets = [np.asarray(s.values) for s in table["grams"]]
         order = np.argsort(ids)
         ids, copies, own, bands = ids[order], copies[order], own[order], bands[order]
+        content = table["content"].to_numpy()[order]
         sets = [sets[i] for i in order]
         sizes = np.array([len(s) for s in sets])
         both = shared_counts(sets)
@@ -108,7 +114,8 @@ def _verify(similarity: float):
         for earlier in range(band):  # a pair counts in the first band that it shares
             linked &= bands[:, earlier][:, None] != bands[:, earlier][None, :]
         found = linked.any(axis=1)
-        return pa.table({"doc_id": ids[found], "links": (linked @ copies)[found].astype(np.int64),
+        return pa.table({"doc_id": ids[found], "content": content[found],
+                         "links": (linked @ copies)[found].astype(np.int64),
                          "root": ids[local_roots(linked)][found]})
     return run
 
@@ -138,25 +145,25 @@ def ngram_links(docs: DataFrame, size: int = 5, similarity: float = 0.8,
         F.min("doc_id").alias("class_id"), F.count("*").alias("copies"),
         F.first("bands").alias("bands")), "classes")
 
-    slots = classes.select(F.col("class_id").alias("doc_id"), "copies", "bands",
+    slots = classes.select(F.col("class_id").alias("doc_id"), "content", "copies", "bands",
                            F.posexplode("bands").alias("band", "value"))
     buckets = (slots.groupBy("band", "value").agg(
-        F.count("*").alias("n"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("who"))
+        F.count("*").alias("n"), F.sum(F.xxhash64("doc_id", "content").cast("decimal(38,0)")).alias("who"))
         .where("n > 1").groupBy("n", "who").agg(F.min(F.struct("band", "value")).alias("b"))
         .select("b.band", "b.value", "n"))
     members = stored(slots.join(buckets, ["band", "value"]), "buckets")
     sets = (keep_members(docs, "doc_id", members.select("doc_id"))
-            .mapInArrow(_gram_sets(size), "doc_id long, grams array<long>")
-            .groupBy("doc_id").agg(F.max("grams").alias("grams")))
+            .mapInArrow(_gram_sets(size), "doc_id long, content long, grams array<long>")
+            .groupBy("doc_id", "content").agg(F.max("grams").alias("grams")))
     found = stored(
-        pair_blocks(members.join(sets, "doc_id"), F.col("n"), "doc_id", BLOCK)
+        pair_blocks(members.join(sets, ["doc_id", "content"]), F.col("n"), "doc_id", BLOCK)
         .groupBy("band", "value", "cell_a", "cell_b")
-        .applyInArrow(_verify(similarity), "doc_id long, links long, root long"), "pairs")
+        .applyInArrow(_verify(similarity), "doc_id long, content long, links long, root long"), "pairs")
 
-    links = found.groupBy("doc_id").agg(F.sum("links").alias("links"))
+    links = found.groupBy(F.col("doc_id").alias("class_id"), "content").agg(F.sum("links").alias("links"))
     joined = components(found.select(F.col("doc_id").alias("a"), F.col("root").alias("b")))
     named = (classes.select("content", "n_grams", "class_id", "copies")
-             .join(links, F.col("class_id") == links.doc_id, "left").drop("doc_id")
+             .join(links, ["class_id", "content"], "left")
              .join(joined, F.col("class_id") == F.col("node"), "left"))
     return (signed.select("doc_id", "content", "n_grams").join(named, ["content", "n_grams"], "left")
             .groupBy("doc_id").agg(
