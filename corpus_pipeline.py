@@ -25,7 +25,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep each line where it first occurs; documents of which nothing is left go."""
-    left = remove_repeated_lines(docs).where("_lines_removed = 0 or trim(text) <> ''")
+    left = remove_repeated_lines(docs).where((F.col("_lines_removed") == 0) | F.col("text").rlike(r"[^\x00-\x20]"))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
