@@ -7,7 +7,7 @@ with ``from_json`` so it stays inside the JVM and whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 # Sensor topic -> the JSON field that carries its measure.
 MEASURE_BY_TOPIC = {
@@ -26,7 +26,6 @@ CORRUPT = "_corrupt"
 READING_SCHEMA = T.StructType(
     [T.StructField("datetime", T.StringType()), T.StructField("track", T.StringType())]
     + [T.StructField(m, T.StringType()) for m in MEASURE_FIELDS]
-    + [T.StructField(CORRUPT, T.StringType())]
 )
 
 ENVELOPE_SCHEMA = T.StructType([
@@ -35,23 +34,30 @@ ENVELOPE_SCHEMA = T.StructType([
     T.StructField(CORRUPT, T.StringType()),
 ])
 
-_PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-
-
 def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_reading(value: Column | str) -> Column:
-    """Parse a reading (text or UTF-8 bytes) into a struct of text fields, NULL if the value
-    is not exactly one JSON object.
+def with_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row, however often it is used.
+
+    Spark copies an expensive expression into each filter and column that names it, unless a
+    generator gives it out.
+    """
+    return rows.select("*", F.explode(F.array(value)).alias(name))
+
+
+def with_reading(rows: DataFrame, value: str = "value", name: str = "r") -> DataFrame:
+    """Replace a column of readings (text or UTF-8 bytes) by a struct of their text fields, NULL
+    if the value is not exactly one JSON object.
 
     It is parsed as the only element of an array, since the parser passes over what follows a
     first object.
     """
     one = F.from_json(F.concat(F.lit("["), readable(value), F.lit("]")), T.ArrayType(READING_SCHEMA),
                       {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
-    return F.when(F.size(one) == 1, one[0])
+    parsed = with_once(rows, "_elements", one).drop(*([value] if value == name else []))
+    return parsed.withColumn(name, F.when(F.size("_elements") == 1, F.col("_elements")[0])).drop("_elements")
 
 
 def readable(value: Column | str) -> Column:
@@ -60,14 +66,14 @@ def readable(value: Column | str) -> Column:
 
 
 def encode_reading(topic: Column | str, datetime: Column | str, track: Column | str, value: Column | str) -> Column:
-    """A reading as the JSON text that :func:`parse_reading` reads, its measure named by topic."""
-    fields = [F.when(_c(topic) == t, _c(value)).alias(f) for t, f in MEASURE_BY_TOPIC.items()]
-    return F.to_json(F.struct(_c(datetime).alias("datetime"), _c(track).alias("track"), *fields))
-
-
-def is_object(parsed: Column) -> Column:
-    """True when the parsed text was a well-formed JSON object."""
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+    """A reading as JSON text with exactly three fields, its measure named by topic. What is
+    missing is written as null; NULL for an unknown topic."""
+    text = None
+    for t, field in MEASURE_BY_TOPIC.items():
+        one = F.to_json(F.struct(_c(datetime).alias("datetime"), _c(track).alias("track"), _c(value).alias(field)),
+                        {"ignoreNullFields": "false"})
+        text = F.when(_c(topic) == t, one) if text is None else text.when(_c(topic) == t, one)
+    return text
 
 
 def measure_for_topic(parsed: Column, topic: Column | str) -> Column:
@@ -80,17 +86,14 @@ def measure_for_topic(parsed: Column, topic: Column | str) -> Column:
     return expr
 
 
-def measure(parsed: Column, field: str) -> Column:
-    return parsed[field].try_cast("double")
-
-
 def parse_envelope(body: Column | str) -> Column:
     """Parse a notification envelope; its ``Message`` holds the readings array as text.
 
     NULL if ``Message`` is anything but text, such as an array itself.
     """
     kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(_c(body)), "$.Message", "variant"))
-    return F.when(kind == "STRING", F.from_json(_c(body), ENVELOPE_SCHEMA, _PERMISSIVE))
+    parsed = F.from_json(_c(body), ENVELOPE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    return F.when(kind == "STRING", parsed)
 
 
 def batch_elements(message: Column | str) -> Column:

@@ -54,39 +54,19 @@ def with_load_time(batch: DataFrame, loaded_at: Column) -> DataFrame:
     return batch.withColumn("loaded_at", loaded_at)
 
 
-class CursorLog:
-    """Cursors that incremental runs start from, saved per (table, run id) so a replay reuses
-    them. A null cursor is that of a first build, or of an empty table."""
-
-    LAYER, NAME = "state", "cursors"
-
-    def __init__(self, warehouse: Warehouse):
-        self.wh = warehouse
-
-    def save(self, table: str, run_id: str, cursor: object, first_build: bool = False) -> None:
-        text = None if cursor is None else str(cursor)
-        self.wh.append(self.wh.spark.createDataFrame(
-            [(table, run_id, text, first_build)],
-            "table_name string, run_id string, cursor string, first_build boolean"), self.LAYER, self.NAME)
-
-    def _of(self, table: str) -> DataFrame | None:
-        return self.all().where(F.col("table_name") == table) if self.wh.exists(self.LAYER, self.NAME) else None
-
-    def lookup(self, table: str, run_id: str) -> tuple[str | None, bool] | None:
-        """(cursor, whether it is a first build) of a run, or None when it has not been seen."""
-        rows = self._of(table)
-        row = rows.where(F.col("run_id") == run_id).first() if rows is not None else None
-        return None if row is None else (row.cursor, row.first_build)
-
-    def latest(self, table: str, kind: str) -> object:
-        """The largest cursor saved for a table, cast to ``kind``; None when there is none."""
-        rows = self._of(table)
-        return None if rows is None else rows.agg(F.max(F.col("cursor").cast(kind))).first()[0]
-
-    def started(self, table: str) -> bool:
-        """Whether any run of the table has been saved."""
-        rows = self._of(table)
-        return rows is not None and bool(rows.take(1))
-
-    def all(self) -> DataFrame:
-        return self.wh.read(self.LAYER, self.NAME)
+def load_newer(wh: Warehouse, layer: str, table: str, batch: DataFrame, cursor: str, load: str) -> DataFrame:
+    """One strict-cursor run: add the rows of ``batch`` past the table's largest ``cursor`` value,
+    and return them.
+
+    All of them lie above every stored row, so nothing stored has to be replaced. A table without
+    rows takes every row. A load that is complete isn't run again: its stored rows are returned.
+    One that broke off left nothing, so its repeat starts from the same cursor.
+    """
+    done = wh.loaded(layer, table, load)
+    if done is not None:
+        return done
+    rows, mark = wh.reached(layer, table, cursor)
+    new = newer_than(batch, cursor, F.lit(mark).cast(dict(batch.dtypes)[cursor]) if rows else None)
+    added = wh.add_load(new, layer, table, load)
+    wh.reached(layer, table, cursor)
+    return added

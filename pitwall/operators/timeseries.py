@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 
 def align_series(tagged: DataFrame, keys: list[str], tag: str, value: str,
                  tags: list[str], out_names: dict[str, str] | None = None,
-                 scale: int = 1) -> DataFrame:
+                 scale: int = 1, more: tuple[Column, ...] = ()) -> DataFrame:
     """One row per key combination present in every series, with each series' mean.
 
     ``tagged`` holds all series in one frame, told apart by ``tag``. Instead of joining the
     unaggregated series (which multiplies rows per bucket), this groups once and keeps the
     buckets where each series has at least one row; a row with a NULL value still counts as
-    present. Means ignore NULLs and are rounded half up to ``scale`` places.
+    present. Means ignore NULLs and are rounded half up to ``scale`` places. ``more`` are further
+    aggregates over all series.
     """
     out_names = out_names or {t: t for t in tags}
     aggs = []
@@ -23,7 +24,7 @@ def align_series(tagged: DataFrame, keys: list[str], tag: str, value: str,
         is_t = F.col(tag) == F.lit(t)
         aggs.append(F.count_if(is_t).alias(f"__n_{t}"))
         aggs.append(F.round(F.avg(F.when(is_t, F.col(value))), scale).alias(out_names[t]))
-    grouped = tagged.groupBy(*keys).agg(*aggs)
+    grouped = tagged.groupBy(*keys).agg(*aggs, *more)
     complete = reduce(lambda a, b: a & b, [F.col(f"__n_{t}") > 0 for t in tags])
     return grouped.where(complete).drop(*[f"__n_{t}" for t in tags])
 

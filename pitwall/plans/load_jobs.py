@@ -5,14 +5,15 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from pitwall.functions import surrogate_key, utc_instant
+from pitwall.functions import surrogate_key
 from pitwall.operators.history import as_of, scd2_merge, scd2_versions
-from pitwall.operators.incremental import (CursorLog, delete_insert, newer_than, upsert_latest,
-                                           with_load_time)
+from pitwall.operators.incremental import load_newer, newer_than, upsert_latest, with_load_time
 from pitwall.operators.ordered import running_max_before
+from pitwall.operators.partitions import PartitionedTable
 from pitwall.operators.retention import apply_retention
 from pitwall.operators.store import Warehouse
 from pitwall.plans import weather
@@ -30,14 +31,16 @@ def _setup(spark, source_dir, warehouse, name):
 
 
 def _instant(value, default: tuple) -> Column:
-    if value is None:
-        return utc_instant(*default)
-    if isinstance(value, Column):
-        return value
-    if isinstance(value, _dt.datetime):
-        v = value if value.tzinfo else value.replace(tzinfo=_dt.timezone.utc)
-        return utc_instant(v.year, v.month, v.day, v.hour, v.minute, v.second)
-    raise TypeError("expected a datetime or a Column")
+    return value if isinstance(value, Column) else F.timestamp_micros(F.lit(_micros(value, default)))
+
+
+def _micros(value: _dt.datetime | None, default: tuple) -> int:
+    """Microseconds since 1970 of a time, which is UTC unless it says otherwise."""
+    value = _dt.datetime(*default) if value is None else value
+    if not isinstance(value, _dt.datetime):
+        raise TypeError("expected a datetime")
+    value = value if value.tzinfo else value.replace(tzinfo=_dt.timezone.utc)
+    return (value - _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)) // _dt.timedelta(microseconds=1)
 
 
 # ------------------------------------------------------------------- race result loads
@@ -53,38 +56,29 @@ def run_append_race_results(spark, source_dir, warehouse=None, loaded_at=None) -
     return wh.append(batch, "raw", "f1_results_loaded")
 
 
-def run_extract_results_full(spark, source_dir, warehouse=None, n: int = 8,
-                             source: DataFrame | None = None) -> DataFrame:
-    """Copy the whole result table into the raw layer, as ``n`` ranges of resultid.
+def run_extract_results_full(spark, source_dir, warehouse=None, source: DataFrame | None = None) -> DataFrame:
+    """Copy the whole result table into the raw layer, scanned once and without a shuffle.
 
-    ``source`` is the table to copy, for example from ``read_jdbc_sliced``, instead of the
-    Parquet table. It is scanned once."""
+    ``source`` is the table to copy instead of the Parquet table: ``read_jdbc_sliced`` reads a
+    database in ranges of resultid. Parquet is read in slices of its own, by size."""
     raw, wh = _setup(spark, source_dir, warehouse, "extract_results_full")
     rows = (source if source is not None else raw.f1_results).select(*RESULT_COLUMNS)
-    return wh.overwrite(rows.repartitionByRange(n, "resultid"), "raw", "f1_results")
+    return wh.overwrite(rows, "raw", "f1_results")
 
 
 def run_extract_results_incremental(spark, source_dir, warehouse=None, after: int | None = None,
                                     run_id: str | None = None, source: DataFrame | None = None) -> DataFrame:
     """Copy results with resultid past a cursor to raw.f1_results_extracted; return those copied.
 
-    The cursor is ``after``, or else the largest resultid that earlier runs reached. A run
-    repeated under its ``run_id`` starts from its first cursor again and replaces its rows."""
+    The cursor is ``after``, or else the largest resultid that is stored. A run repeated under
+    its ``run_id`` copies nothing again and returns what it copied."""
     raw, wh = _setup(spark, source_dir, warehouse, "extract_results_incremental")
-    log, table, run_id = CursorLog(wh), "f1_results_extracted", run_id or uuid.uuid4().hex
-    seen = log.lookup(table, run_id)
-    if seen is None:
-        start = after if after is not None else log.latest(f"{table} reached", "long")
-        log.save(table, run_id, start, first_build=start is None)
-    else:
-        start = seen[0]
-    rows = (source if source is not None else raw.f1_results).where(F.col("resultid").isNotNull())
-    if start is not None:
-        rows = rows.where(F.col("resultid") > F.lit(int(start)))
-    copied = wh.add_load(rows.select(*RESULT_COLUMNS), "raw", table, run_id)
-    reached = copied.agg(F.max("resultid")).first()[0]
-    log.save(f"{table} reached", run_id, start if reached is None else reached)
-    return copied
+    rows = (source if source is not None else raw.f1_results).where("resultid is not null").select(*RESULT_COLUMNS)
+    table, run_id = "f1_results_extracted", run_id or uuid.uuid4().hex
+    if after is None:
+        return load_newer(wh, "raw", table, rows, "resultid", run_id)
+    done = wh.loaded("raw", table, run_id)
+    return done if done is not None else wh.add_load(newer_than(rows, "resultid", F.lit(after)), "raw", table, run_id)
 
 
 # ---------------------------------------------------------------- sensor increments
@@ -95,26 +89,6 @@ def _air_readings(raw: RawSource) -> DataFrame:
                     F.col("measure").alias("air_temperature"))
 
 
-def incremental_run(wh: Warehouse, table: str, layer: str, batch: DataFrame, cursor: str,
-                    run_id: str) -> DataFrame:
-    """One strict-cursor run: add the rows of ``batch`` past the table's largest cursor value.
-
-    All of them lie above every stored row, so nothing stored has to be replaced. The cursor is
-    saved under ``run_id`` first; a replay starts from it and replaces only its own rows. A
-    table without a build and without saved runs is a first build, which takes every row."""
-    log = CursorLog(wh)
-    kind = dict(batch.dtypes)[cursor]
-    saved = log.lookup(table, run_id)
-    if saved is None:
-        first = not log.started(table) and not wh.exists(layer, table)
-        mark = None if first else wh.read(layer, table).agg(F.max(F.col(cursor)).cast("string")).first()[0]
-        log.save(table, run_id, mark, first)
-        saved = mark, first
-    mark, first = saved
-    wh.add_load(newer_than(batch, cursor, None if first else F.lit(mark).cast(kind)), layer, table, run_id)
-    return wh.read(layer, table)
-
-
 def run_sensor_high_water_mark(spark, source_dir, warehouse=None, cut=None,
                                run_id: str = "1") -> DataFrame:
     """One incremental run of the air-temperature staging table with a strict datetime cursor.
@@ -126,8 +100,9 @@ def run_sensor_high_water_mark(spark, source_dir, warehouse=None, cut=None,
     r = _air_readings(raw)
     cols = ["datetime", "datetime_minute", "track", "air_temperature"]
     wh.overwrite(r.where(F.col("timestamp") <= at).select(*cols), "staging", "iot_air_temp")
-    batch = r.where(F.col("timestamp") > at).select(*cols)
-    return incremental_run(wh, "iot_air_temp", "staging", batch, "datetime", run_id)
+    batch = r.where((F.col("timestamp") > at) & F.col("datetime").isNotNull()).select(*cols)
+    load_newer(wh, "staging", "iot_air_temp", batch, "datetime", run_id)
+    return wh.read("staging", "iot_air_temp")
 
 
 def _minute_rows(r: DataFrame) -> DataFrame:
@@ -137,15 +112,19 @@ def _minute_rows(r: DataFrame) -> DataFrame:
 
 def run_delete_insert_minute_readings(spark, source_dir, warehouse=None, cut=None) -> DataFrame:
     """Delete-and-insert load of the per-minute air-temperature table: rows appended after
-    ``cut`` replace every stored row sharing their (minute, track)."""
+    ``cut`` replace every stored row sharing their (minute, track).
+
+    The table is cut by day, and only the days that the batch has rows for are rewritten."""
     raw, wh = _setup(spark, source_dir, warehouse, "delete_insert_minute_readings")
     at = _instant(cut, DEFAULT_CUT)
-    r = _air_readings(raw)
-    target = wh.overwrite(_minute_rows(r.where(F.col("timestamp") <= at)), "marts",
-                          "iot_air_temp_1min")
-    batch = _minute_rows(r.where(F.col("timestamp") > at))
-    return wh.overwrite(delete_insert(target, batch, ["datetime_minute", "track"]),
-                        "marts", "iot_air_temp_1min")
+    day = F.to_date("datetime_minute")
+    rows = _air_readings(raw)
+    table = PartitionedTable(wh, "marts", "iot_air_temp_by_day", "day")
+    stored = _minute_rows(rows.where(F.col("timestamp") <= at)).withColumn("day", day)
+    table.replace(stored, table.values_of(stored) + list(table.versions()))
+    batch = _minute_rows(rows.where(F.col("timestamp") > at)).withColumn("day", day)
+    table.delete_insert(batch, ["datetime_minute", "track"])
+    return table.read().drop("day")
 
 
 def run_minute_high_water_mark(spark, source_dir, warehouse=None, cut=None,
@@ -156,8 +135,9 @@ def run_minute_high_water_mark(spark, source_dir, warehouse=None, cut=None,
     at = _instant(cut, DEFAULT_CUT)
     r = _air_readings(raw)
     wh.overwrite(_minute_rows(r.where(F.col("timestamp") <= at)), "marts", "iot_air_temp_1min")
-    batch = _minute_rows(r.where(F.col("timestamp") > at))
-    return incremental_run(wh, "iot_air_temp_1min", "marts", batch, "datetime_minute", run_id)
+    batch = _minute_rows(r.where((F.col("timestamp") > at) & F.col("datetime_minute").isNotNull()))
+    load_newer(wh, "marts", "iot_air_temp_1min", batch, "datetime_minute", run_id)
+    return wh.read("marts", "iot_air_temp_1min")
 
 
 def run_late_sensor_readings(spark, source_dir, warehouse=None,
@@ -176,25 +156,31 @@ def run_late_sensor_readings(spark, source_dir, warehouse=None,
 
 # ----------------------------------------------------------------- status history
 
-def _sync_runs(syncs: DataFrame) -> list:
-    """The distinct sync times, ascending: a short list of run clocks."""
-    return [r[0] for r in syncs.where("synced_at is not null").select("synced_at").distinct().orderBy("synced_at").collect()]
+def _sync_runs(syncs: DataFrame) -> list[int]:
+    """The distinct sync times in microseconds, ascending: a short list of run clocks."""
+    clock = F.unix_micros("synced_at").alias("clock")
+    return [r[0] for r in syncs.where("synced_at is not null").select(clock).distinct().orderBy("clock").collect()]
+
+
+def advance(wh: Warehouse, table: str, clock: int, step: Callable[[DataFrame | None, Column], DataFrame]) -> None:
+    """Bring a stored staging table to ``clock``, in microseconds, by ``step`` (table, clock).
 
+    The newest clock applied is stored together with the rows. A run whose clock isn't later
+    changes nothing, also if that newest run had found no changes."""
+    note = wh.note("staging", table)
+    if note is None or clock > note["applied"]:
+        now = wh.read("staging", table) if note is not None else None
+        wh.overwrite(step(now, F.timestamp_micros(F.lit(clock))), "staging", table, note={"applied": clock})
 
-def _apply_new_syncs(wh: Warehouse, table: str, syncs: DataFrame, step) -> DataFrame | None:
-    """Apply the syncs later than the last one applied to the stored table, in order.
 
-    The time of each is saved, also of one that changes nothing, so an older sync that comes
-    again is passed over. If a run ends between a build and its note, the sync is applied twice,
-    which leaves the table as it is."""
-    log = CursorLog(wh)
-    last = log.latest(table, "timestamp")
-    now = wh.read("staging", table) if wh.exists("staging", table) else None
-    for run_at in _sync_runs(syncs):
-        if last is None or run_at > last:
-            now = wh.overwrite(step(now, run_at), "staging", table)
-            log.save(table, str(run_at), run_at)
-    return now
+def _snapshot(source: DataFrame) -> Callable[[DataFrame | None, Column], DataFrame]:
+    return lambda history, clock: scd2_merge(history, source, ["statusid"], ["status"], clock)
+
+
+def _apply_syncs(wh: Warehouse, syncs: DataFrame) -> None:
+    for clock in _sync_runs(syncs):
+        source = syncs.where(F.col("synced_at") == F.timestamp_micros(F.lit(clock)))
+        advance(wh, "f1_status_history", clock, _snapshot(source))
 
 
 def run_status_upsert_latest(spark, source_dir, warehouse=None) -> DataFrame:
@@ -202,11 +188,12 @@ def run_status_upsert_latest(spark, source_dir, warehouse=None) -> DataFrame:
     raw, wh = _setup(spark, source_dir, warehouse, "status_upsert_latest")
     syncs = raw.f1_status_syncs.select("statusid", "status", "synced_at")
 
-    def step(current: DataFrame | None, run_at) -> DataFrame:
-        batch = syncs.where(F.col("synced_at") == F.lit(run_at)).dropDuplicates()
+    def step(current: DataFrame | None, clock: Column) -> DataFrame:
+        batch = syncs.where(F.col("synced_at") == clock).dropDuplicates()
         return upsert_latest(current, batch, ["statusid"], "synced_at")
-    current = _apply_new_syncs(wh, "f1_status_current", syncs, step)
-    return syncs.limit(0) if current is None else current
+    for clock in _sync_runs(syncs):
+        advance(wh, "f1_status_current", clock, step)
+    return wh.read("staging", "f1_status_current") if wh.exists("staging", "f1_status_current") else syncs.limit(0)
 
 
 def run_status_history_scd2(spark, source_dir, warehouse=None) -> DataFrame:
@@ -214,12 +201,23 @@ def run_status_history_scd2(spark, source_dir, warehouse=None) -> DataFrame:
     the history table is written after every run."""
     raw, wh = _setup(spark, source_dir, warehouse, "status_history_scd2")
     syncs = raw.f1_status_syncs.select("statusid", "status", "synced_at")
-
-    def step(history: DataFrame | None, run_at) -> DataFrame:
-        source = syncs.where(F.col("synced_at") == F.lit(run_at))
-        return scd2_merge(history, source, ["statusid"], ["status"], F.lit(run_at))
-    history = _apply_new_syncs(wh, "f1_status_history", syncs, step)
-    return scd2_versions(syncs, ["statusid"], ["status"], "synced_at") if history is None else history
+    _apply_syncs(wh, syncs)
+    if wh.exists("staging", "f1_status_history"):
+        return wh.read("staging", "f1_status_history")
+    return scd2_versions(syncs, ["statusid"], ["status"], "synced_at")
+
+
+def run_status_snapshot(spark, source_dir, warehouse=None, stored_until: _dt.datetime | None = None,
+                        as_of_time: _dt.datetime | None = None) -> DataFrame:
+    """Snapshot step of a build: bring the stored type-2 history of status texts up to date with
+    the current status table, taken at ``as_of_time`` (default 2026-04-01 UTC).
+
+    The history continues from what is stored. Syncs up to ``stored_until`` (default 2026-02-01
+    UTC) that it hasn't seen are applied before."""
+    raw, wh = _setup(spark, source_dir, warehouse, "status_snapshot")
+    _apply_syncs(wh, raw.f1_status_syncs.where(F.col("synced_at") <= _instant(stored_until, (2026, 2, 1))))
+    advance(wh, "f1_status_history", _micros(as_of_time, (2026, 4, 1)), _snapshot(raw.f1_status))
+    return wh.read("staging", "f1_status_history")
 
 
 def run_status_as_of(spark, source_dir, warehouse=None, at=None) -> DataFrame:

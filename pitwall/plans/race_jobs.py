@@ -182,3 +182,15 @@ def run_top_driver_countries(spark, source_dir, warehouse=None, k: int = 10):
     raw, _ = _setup(spark, source_dir, warehouse, "top_driver_countries")
     counts = reports.countries_driver_count(counted_results(raw), raw.f1_drivers)
     return reports.top_driver_countries(counts, k)
+
+
+def run_season_standings(spark, source_dir, warehouse=None) -> DataFrame:
+    """Full driver standings of every season, with sprint points."""
+    return _report(spark, source_dir, warehouse, "season_standings", lambda raw: reports.season_standings(
+        raw.f1_results, raw.f1_sprint_results, raw.f1_races, raw.f1_drivers))
+
+
+def run_team_season_scorecard(spark, source_dir, warehouse=None) -> DataFrame:
+    """Entries, wins, podiums, retirements, poles and points of every team and season."""
+    return _report(spark, source_dir, warehouse, "team_season_scorecard", lambda raw: reports.team_season_scorecard(
+        raw.f1_results, raw.f1_sprint_results, raw.f1_qualifying, raw.f1_races, raw.f1_constructors))

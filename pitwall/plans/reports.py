@@ -7,9 +7,9 @@ or (season, driver, team) instead of one per result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from pitwall.functions import full_name
+from pitwall.functions import full_name, to_int
 from pitwall.operators.ranking import first_k, top_per_group
 
 FIRST_SEASON, LAST_SEASON = 2005, 2025
@@ -62,18 +62,19 @@ def drivers_season_winning(rows: DataFrame, drivers: DataFrame,
 
 def top_teams_trend(rows: DataFrame, constructors: DataFrame, k: int = 5,
                     years: int = 50) -> DataFrame:
-    """Points per season for the k teams with most points over the last ``years`` seasons."""
+    """Points per season for the k teams with most points over the last ``years`` seasons.
+
+    The results are grouped once, by season and team name. The latest season and the teams'
+    totals come from windows over those few rows."""
     teams = constructors.select("constructorid", F.col("name").alias("team"))
-    latest = rows.select(F.max("season")).scalar()
-    recent = (rows.where(F.col("season") > latest - F.lit(years))
-              .groupBy("season", "constructorid").agg(F.sum("points").alias("p"))
-              .join(teams, "constructorid")
-              .groupBy("season", "team").agg(F.sum("p").alias("total_points")))
-    chosen = (recent.groupBy("team").agg(F.sum("total_points").alias("window_points"))
-              .orderBy(F.col("window_points").desc(), F.col("team").asc_nulls_last())
-              .limit(k).select("team"))
-    return recent.join(chosen, recent["team"].eqNullSafe(chosen["team"]), "left_semi") \
-        .select("season", "team", "total_points")
+    seasons = (rows.groupBy("season", "constructorid").agg(F.sum("points").alias("p"))
+               .withColumn("latest", F.max("season").over(Window.partitionBy()))
+               .where(F.col("season") > F.col("latest") - years).join(teams, "constructorid")
+               .groupBy("season", "team").agg(F.sum("p").alias("total_points")))
+    total = seasons.withColumn("window_points", F.sum("total_points").over(Window.partitionBy("team")))
+    order = [F.col("window_points").desc(), F.col("team").asc_nulls_last()]
+    place = F.dense_rank().over(Window.partitionBy().orderBy(*order))
+    return total.withColumn("place", place).where(F.col("place") <= k).select("season", "team", "total_points")
 
 
 def best_drivers(wins: DataFrame, k: int = 10) -> DataFrame:
@@ -94,3 +95,58 @@ def top_driver_countries(counts: DataFrame, k: int = 10) -> DataFrame:
     """The k nationalities with most racing drivers, ties broken by name (NULL last)."""
     order = [F.col("driver_count").desc(), F.col("nationality").asc_nulls_last()]
     return first_k(counts, order, k).select("place", "nationality", "driver_count")
+
+
+def _of_season(results: DataFrame, races: DataFrame, key: str = "resultid") -> DataFrame:
+    """Each result once, with the season of its race; results of unknown races are left out."""
+    seasons = races.select("raceid", to_int("year").alias("season"))
+    return results.dropDuplicates([key]).join(seasons, "raceid")
+
+
+def season_standings(results: DataFrame, sprints: DataFrame, races: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Every driver's points, wins and place in each season, sprints included.
+
+    Equal totals share a place. Both kinds of result are united before they are grouped, so that
+    the ranking sees one row for each season and driver."""
+    race = _of_season(results, races).select(
+        "season", "driverid", F.col("points").alias("race_points"), F.lit(0.0).alias("sprint_points"),
+        (F.col("position") == "1").cast("int").alias("wins"))
+    sprint = _of_season(sprints, races).select(
+        "season", "driverid", F.lit(0.0).alias("race_points"), F.col("points").alias("sprint_points"),
+        F.lit(0).alias("wins"))
+    totals = (race.unionByName(sprint).groupBy("season", "driverid")
+              .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("race_points", "sprint_points", "wins")])
+              .withColumn("total_points", F.col("race_points") + F.col("sprint_points")))
+    place = F.rank().over(Window.partitionBy("season").orderBy(F.col("total_points").desc()))
+    names = drivers.select("driverid", full_name("forename", "surname").alias("driver"))
+    return totals.withColumn("place", place).join(names, "driverid", "left").select(
+        "season", "driverid", "driver", "race_points", "sprint_points", "total_points", "wins", "place")
+
+
+def team_season_scorecard(results: DataFrame, sprints: DataFrame, qualifying: DataFrame, races: DataFrame,
+                          constructors: DataFrame) -> DataFrame:
+    """Every team's season across races, sprints and qualifying, one row per season and team.
+
+    ``poles_won`` counts the wins from a pole of the same driver and team in the same race."""
+    entries = _of_season(results, races)
+    sprint = _of_season(sprints, races)
+    quali = _of_season(qualifying, races, "qualifyid")
+    poles = quali.where("position = 1")
+    one = F.lit(1)
+    at = F.col("position")
+    start = ["raceid", "driverid", "constructorid"]
+    won = entries.where(at == "1").join(poles.select(*start).distinct(), start, "left_semi")
+    columns = {"entries": 0, "wins": 0, "podiums": 0, "unclassified": 0, "race_points": 0.0, "sprint_points": 0.0,
+               "poles": 0, "poles_won": 0}
+
+    def part(rows: DataFrame, **values: Column) -> DataFrame:
+        return rows.select("season", "constructorid", *[values.get(c, F.lit(d)).alias(c) for c, d in columns.items()])
+    united = (part(entries, entries=one, wins=(at == "1").cast("int"), podiums=at.isin("1", "2", "3").cast("int"),
+                   unclassified=(at == r"\N").cast("int"), race_points=F.col("points"))
+              .unionByName(part(sprint, sprint_points=F.col("points")))
+              .unionByName(part(quali, poles=F.coalesce((at == 1).cast("int"), F.lit(0))))
+              .unionByName(part(won, poles_won=one)))
+    totals = united.groupBy("season", "constructorid").agg(
+        *[F.coalesce(F.sum(c), F.lit(d)).alias(c) for c, d in columns.items()])
+    teams = constructors.select("constructorid", F.col("name").alias("team"))
+    return totals.join(teams, "constructorid", "left").select("season", "constructorid", "team", *columns)

@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from pitwall.functions import minute_of, surrogate_key, utc_timestamp
-from pitwall.functions.readings import (MEASURE_BY_TOPIC, TOPICS, is_object, measure,
-                                        measure_for_topic, parse_reading)
+from pitwall.functions.readings import MEASURE_BY_TOPIC, TOPICS, measure_for_topic, with_reading
 from pitwall.operators.timeseries import align_series, latest_per_key, missing_series
 
 # Names of the aligned weather columns, per topic.
@@ -24,10 +23,8 @@ def readings(records: DataFrame, topics: tuple[str, ...] = TOPICS) -> DataFrame:
     Columns: topic, partition, offset, timestamp, datetime, track, measure, datetime_minute.
     The topic filter is applied before decoding and reaches the Parquet scan.
     """
-    parsed = parse_reading("value")
-    src = records.where(F.col("topic").isin(*topics))
-    decoded = src.select("topic", "partition", "offset", "timestamp", parsed.alias("r"))
-    return decoded.where(is_object(F.col("r"))).select(
+    rows = records.where(F.col("topic").isin(*topics)).select("topic", "partition", "offset", "timestamp", "value")
+    return with_reading(rows).where("r is not null").select(
         "topic", "partition", "offset", "timestamp",
         F.col("r.datetime").alias("datetime"), F.col("r.track").alias("track"),
         measure_for_topic(F.col("r"), F.col("topic")).alias("measure"),
@@ -36,14 +33,8 @@ def readings(records: DataFrame, topics: tuple[str, ...] = TOPICS) -> DataFrame:
 
 def stage_sensor(records: DataFrame, topic: str) -> DataFrame:
     """Staging table of one topic: datetime, datetime_minute, track, <measure> (double)."""
-    field = MEASURE_BY_TOPIC[topic]
-    parsed = parse_reading("value")
-    src = records.where(F.col("topic") == topic).select(parsed.alias("r"))
-    return src.where(is_object(F.col("r"))).select(
-        F.col("r.datetime").alias("datetime"),
-        minute_of(utc_timestamp(F.col("r.datetime"))).alias("datetime_minute"),
-        F.col("r.track").alias("track"),
-        measure(F.col("r"), field).alias(field))
+    return readings(records, (topic,)).select(
+        "datetime", "datetime_minute", "track", F.col("measure").alias(MEASURE_BY_TOPIC[topic]))
 
 
 def minute_table(staged: DataFrame, topic: str) -> DataFrame:
@@ -80,6 +71,13 @@ def obt_iot_from_minutes(minutes: dict[str, DataFrame]) -> DataFrame:
                           "datetime_minute", "track", *WEATHER_COLUMNS.values())
 
 
+def weather_with_recovered(rows: DataFrame) -> DataFrame:
+    """Weather from readings of all topics, and how many of each row's were recovered."""
+    minutes = rows.withColumn("datetime_minute", minute_of(utc_timestamp("datetime")))
+    return align_series(minutes, ["datetime_minute", "track"], "topic", "measure", list(TOPICS), WEATHER_COLUMNS,
+                        more=(F.count_if("recovered").alias("recovered"),))
+
+
 def live_track_weather(weather: DataFrame) -> DataFrame:
     """Latest complete weather row for each track."""
     return latest_per_key(weather, "track", "datetime_minute", list(WEATHER_COLUMNS.values())) \

@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.functions.readings import MEASURE_BY_TOPIC, TOPICS
-from pitwall.operators.incremental import CursorLog
+from pitwall.functions.readings import TOPICS
 from pitwall.operators.store import Warehouse
 from pitwall.plans import weather
 from pitwall.plans.race_jobs import store_and_check
 from pitwall.session import configure
 from pitwall.sources.tables import RawSource
 
-FIRST_BUILD = "first-build"
-
 
 def _setup(spark, source_dir, warehouse, name):
     configure(spark)
@@ -25,7 +22,7 @@ def build_staging(spark: SparkSession, raw: RawSource, wh: Warehouse, topic: str
     name = f"iot_{topic}"
     stored = store_and_check(spark, wh, "staging", name,
                              weather.stage_sensor(raw.sensor_records, topic))
-    CursorLog(wh).save(name, FIRST_BUILD, stored.agg(F.max("datetime").cast("string")).first()[0], first_build=True)
+    wh.reached("staging", name, "datetime")
     return stored
 
 
@@ -33,7 +30,7 @@ def build_minute(spark: SparkSession, wh: Warehouse, staged: DataFrame, topic: s
     """First build of one per-minute table from its stored staging table."""
     name = f"iot_{topic}_1min"
     stored = store_and_check(spark, wh, "marts", name, weather.minute_table(staged, topic))
-    CursorLog(wh).save(name, FIRST_BUILD, stored.agg(F.max("datetime_minute").cast("string")).first()[0], first_build=True)
+    wh.reached("marts", name, "datetime_minute")
     return stored
 
 

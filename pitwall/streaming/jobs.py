@@ -1,20 +1,21 @@
-"""Streaming jobs: sensor ingest, notification archive and outbox, fan-out, incremental
-staging loads and a watermarked per-minute rollup."""
+"""Streaming jobs: sensor ingest, notification archive and outbox, fan-out and incremental
+staging loads."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from pitwall.functions import minute_of, surrogate_key, utc_timestamp
-from pitwall.functions.readings import MEASURE_BY_TOPIC, TOPICS, is_object, measure_for_topic, parse_reading
+from pitwall.functions.readings import MEASURE_BY_TOPIC, TOPICS, measure_for_topic, with_reading
+from pitwall.operators.incremental import load_newer
 from pitwall.operators.store import Warehouse
 from pitwall.plans import weather
-from pitwall.plans.load_jobs import incremental_run
-from pitwall.plans.messages import first_delivery
+from pitwall.plans.messages import last_delivery
 from pitwall.session import configure
 from pitwall.sources.schemas import QUEUE_MESSAGES, SENSOR_RECORDS
+from pitwall.sources.tables import RawSource
 from pitwall.streaming.sources import drain, read_stream
 
 IDENTITY = ["topic", "partition", "offset"]
@@ -49,10 +50,9 @@ def append_new(wh: Warehouse, rows: DataFrame, layer: str, name: str, keys: list
 def ingest_batch(wh: Warehouse, batch: DataFrame) -> None:
     """One micro-batch of the sensor log: decoded readings into one raw table per topic,
     undecodable rows into a quarantine table; each row once per (topic, partition, offset)."""
-    parsed = batch.select(*IDENTITY, "timestamp", "value", parse_reading("value").alias("r"))
-    parsed = parsed.persist()
+    parsed = with_reading(batch.select(*IDENTITY, "timestamp", "value")).persist()
     try:
-        good = parsed.where(is_object(F.col("r")))
+        good = parsed.where("r is not null")
         rows = good.select(
             *IDENTITY, F.to_date("timestamp").alias("load_date"),
             F.col("r.datetime").alias("datetime"), F.col("r.track").alias("track"),
@@ -61,7 +61,7 @@ def ingest_batch(wh: Warehouse, batch: DataFrame) -> None:
         for topic in TOPICS:
             append_new(wh, rows.where(F.col("topic") == topic), "raw", f"iot_{topic}",
                        ["load_date", "partition", "offset"], ["load_date"])
-        bad = parsed.where(~is_object(F.col("r")) | F.col("r").isNull()).select(
+        bad = parsed.where("r is null").select(
             *IDENTITY, F.to_date("timestamp").alias("load_date"), "timestamp", "value")
         append_new(wh, bad, "raw", "sensor_quarantine", ["load_date"] + IDENTITY, ["load_date"])
     finally:
@@ -94,25 +94,30 @@ def run_ingest_sensor_stream(spark, source_dir, warehouse=None, source_glob: str
 
 # ------------------------------------------------------------------ notifications
 
-def archive_batch(wh: Warehouse, batch: DataFrame, queue: str = "archive") -> None:
-    """Store each new message body once, named by message id."""
-    first = first_delivery(batch.where(F.col("queue") == queue), ["messageId"])
-    objects = first.select("messageId", F.concat("messageId", F.lit(".json")).alias("object_key"),
-                           "body")
-    append_new(wh, objects, "archive", "notifications", ["messageId"])
+def archive_batch(wh: Warehouse, batch: DataFrame, batch_id: int, queue: str = "archive") -> None:
+    """Add the last delivery of each message in the batch. Nothing stored is read or rewritten."""
+    wh.add_load(last_delivery(batch.where(F.col("queue") == queue), ["messageId"]),
+                "archive", "deliveries", f"batch-{batch_id}")
+
+
+def archived_notifications(wh: Warehouse) -> DataFrame:
+    """The archive: one object per message id, with the body of its last delivery, in whatever
+    order the deliveries arrived."""
+    return last_delivery(wh.read("archive", "deliveries"), ["messageId"]).select(
+        "messageId", F.concat("messageId", F.lit(".json")).alias("object_key"), "body")
 
 
 def run_archive_notifications(spark, source_dir, warehouse=None, source_glob: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Archive every body of the archive queue verbatim; redeliveries leave one copy."""
+    """Archive every body of the archive queue verbatim; redeliveries leave one copy, the last."""
     wh = _setup(spark, warehouse, "archive_notifications")
     stream = _source(spark, source_dir, QUEUE_MESSAGES, "queue_messages", source_glob,
                      max_files_per_trigger)
     q = (stream.writeStream.option("checkpointLocation", wh.path("state", "archive_checkpoint"))
-         .foreachBatch(lambda df, _id: archive_batch(wh, df))
+         .foreachBatch(lambda df, bid: archive_batch(wh, df, bid))
          .trigger(availableNow=True).start())
     drain(q)
-    return wh.read("archive", "notifications")
+    return wh.overwrite(archived_notifications(wh), "archive", "notifications")
 
 
 def run_outbox_notifications(spark, source_dir, warehouse=None, source_glob: str | None = None,
@@ -166,15 +171,18 @@ def run_fan_out_notifications(spark, source_dir, warehouse=None, source_glob: st
 
 # ---------------------------------------------------------- incremental sensor loads
 
-def incremental_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Advance the four staging tables, then the four minute tables by the newly staged rows,
-    each with its own strict cursor saved under the batch id (reused on replay)."""
-    run_id = f"stream-{batch_id}"
-    for topic in TOPICS:
-        staged = incremental_run(wh, f"iot_{topic}", "staging", weather.stage_sensor(batch, topic),
-                                 "datetime", run_id)
-        incremental_run(wh, f"iot_{topic}_1min", "marts", weather.minute_table(staged, topic),
-                        "datetime_minute", run_id)
+def load_arrival(wh: Warehouse, records: DataFrame, load: str) -> None:
+    """Advance the four staging tables by one arrival of the log, then the four minute tables by
+    what was staged, each past its own strict cursor.
+
+    An arrival that comes again under its ``load`` changes nothing. If it had broken off, the
+    tables that it had reached stay, and the others follow from the same cursors."""
+    def advance(topic: str) -> None:
+        staged = load_newer(wh, "staging", f"iot_{topic}", weather.stage_sensor(records, topic), "datetime", load)
+        load_newer(wh, "marts", f"iot_{topic}_1min", weather.minute_table(staged, topic), "datetime_minute", load)
+
+    with ThreadPoolExecutor(len(TOPICS)) as pool:  # small arrivals leave most of a cluster idle
+        list(pool.map(advance, TOPICS))
 
 
 def run_sensor_incremental_load(spark, source_dir, warehouse=None,
@@ -186,7 +194,7 @@ def run_sensor_incremental_load(spark, source_dir, warehouse=None,
     stream = _source(spark, source_dir, SENSOR_RECORDS, "sensor_records", source_glob,
                      max_files_per_trigger)
     q = (stream.writeStream.option("checkpointLocation", wh.path("state", "incremental_checkpoint"))
-         .foreachBatch(lambda df, bid: incremental_batch(wh, df, bid))
+         .foreachBatch(lambda df, bid: load_arrival(wh, df, f"stream-{bid}"))
          .trigger(availableNow=True).start())
     drain(q)
     parts = [wh.read("marts", f"iot_{t}_1min").select(
@@ -196,62 +204,22 @@ def run_sensor_incremental_load(spark, source_dir, warehouse=None,
     return reduce(DataFrame.unionByName, parts)
 
 
-# ------------------------------------------------------------------ minute rollup
-
-ROLLUP_KEYS = ["datetime_minute", "track"]
-
-
-def rollup_batch(wh: Warehouse, batch: DataFrame) -> None:
-    """Upsert the updated (minute, track) aggregates into the rollup table.
-
-    The streaming state holds each bucket's full aggregate, so a batch's rows replace the
-    stored rows of the same key; only the days the batch touches are rewritten."""
-    updates = batch.withColumn("day", F.to_date("datetime_minute"))
-    if wh.exists("marts", "weather_rollup"):
-        days = updates.select("day").distinct()
-        stored = wh.read("marts", "weather_rollup").join(days, "day", "left_semi")
-        keep = stored.join(updates.select(*ROLLUP_KEYS, "day"),
-                           [stored[k].eqNullSafe(updates[k]) for k in ROLLUP_KEYS + ["day"]],
-                           "left_anti")
-        merged = keep.unionByName(updates)
-    else:
-        merged = updates
-    wh.replace_partitions(merged, "marts", "weather_rollup", ["day"])
-
+def run_sensor_daily_loads(spark, source_dir, warehouse=None) -> DataFrame:
+    """Load the sensor log day by day, as a daily schedule would have: staging and minute tables
+    of all four sensors. Days loaded before are passed over.
 
-def rollup_view(rollup: DataFrame) -> DataFrame:
-    """Complete buckets of the rollup table with rounded means, as in the weather table."""
-    complete = reduce(lambda a, b: a & b, [F.col(f"n_{t}") > 0 for t in TOPICS])
-    means = [F.round(F.col(f"s_{t}") / F.col(f"c_{t}"), 1).alias(t) for t in TOPICS]
-    return rollup.where(complete).select(
-        surrogate_key("datetime_minute", "track").alias("measurement_key"),
-        "datetime_minute", "track", *means)
-
-
-def run_stream_minute_rollup(spark, source_dir, warehouse=None, lateness: str = "10 minutes",
-                             source_glob: str | None = None,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the per-minute, per-track weather table current from the sensor stream.
-
-    Readings later than ``lateness`` behind the newest minute seen are dropped, which bounds
-    the aggregation state; each trigger upserts only the buckets it changed."""
-    wh = _setup(spark, warehouse, "stream_minute_rollup")
-    stream = _source(spark, source_dir, SENSOR_RECORDS, "sensor_records", source_glob,
-                     max_files_per_trigger)
-    r = stream.where(F.col("topic").isin(*TOPICS)).select("topic", parse_reading("value").alias("r"))
-    r = r.where(is_object(F.col("r"))).select(
-        "topic", minute_of(utc_timestamp(F.col("r.datetime"))).alias("datetime_minute"),
-        F.col("r.track").alias("track"), measure_for_topic(F.col("r"), F.col("topic")).alias("m"))
-    aggs = []
+    Returns the rows of the eight tables, told apart by ``layer`` and ``topic``."""
+    wh = _setup(spark, warehouse, "sensor_daily_loads")
+    log = RawSource(spark, source_dir).sensor_records
+    day = F.to_date("timestamp")
+    for (arrival,) in log.select(day.alias("day")).distinct().orderBy("day").collect():  # one row a day
+        load_arrival(wh, log.where(day == F.lit(arrival)), f"{arrival}")
+    parts = []
     for t in TOPICS:
-        is_t = F.col("topic") == t
-        aggs += [F.count_if(is_t).alias(f"n_{t}"),
-                 F.sum(F.when(is_t, F.col("m"))).alias(f"s_{t}"),
-                 F.count(F.when(is_t, F.col("m"))).alias(f"c_{t}")]
-    agg = r.withWatermark("datetime_minute", lateness).groupBy(*ROLLUP_KEYS).agg(*aggs)
-    q = (agg.writeStream.outputMode("update")
-         .option("checkpointLocation", wh.path("state", "rollup_checkpoint"))
-         .foreachBatch(lambda df, _id: rollup_batch(wh, df))
-         .trigger(availableNow=True).start())
-    drain(q)
-    return rollup_view(wh.read("marts", "weather_rollup"))
+        measure = F.col(MEASURE_BY_TOPIC[t]).alias("measure")
+        parts.append(wh.read("staging", f"iot_{t}").select(
+            F.lit("staging").alias("layer"), F.lit(t).alias("topic"), "datetime", "datetime_minute", "track", measure))
+        parts.append(wh.read("marts", f"iot_{t}_1min").select(
+            F.lit("minute").alias("layer"), F.lit(t).alias("topic"), F.lit(None).cast("string").alias("datetime"),
+            "datetime_minute", "track", measure))
+    return reduce(DataFrame.unionByName, parts)

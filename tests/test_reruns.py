@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
-from pitwall.functions.readings import encode_reading, parse_envelope, parse_reading
+from pitwall.functions.readings import measure_for_topic, parse_envelope, with_reading
 from pitwall.operators.store import Warehouse
 from pitwall.plans import check_jobs, load_jobs, messages
 from pitwall.streaming import jobs as stream_jobs
@@ -17,10 +19,10 @@ def _breaking(monkeypatch, table: str):
     """Let writes to ``table`` fail once their files are on the way."""
     write = Warehouse._write
 
-    def broken(self, df, layer, name, load, partition_by=None):
+    def broken(self, df, layer, name, load, *more):
         if name == table:
             df = df.withColumn("x", F.raise_error(F.lit("disk lost")).cast("int"))
-        return write(self, df, layer, name, load, partition_by)
+        return write(self, df, layer, name, load, *more)
     monkeypatch.setattr(Warehouse, "_write", broken)
 
 
@@ -98,9 +100,16 @@ def test_messages_that_are_not_text_are_passed_over(spark):
 
 
 def test_encoded_readings_are_read_back(spark):
-    row = spark.range(1).select(parse_reading(encode_reading(
-        F.lit("humidity"), F.lit("2026-03-01T00:00:10"), F.lit("x"), F.lit(5.5))).alias("r")).first().r
-    assert (row.datetime, row.track, row.humidity, row.air_temperature) == ("2026-03-01T00:00:10", "x", "5.5", None)
+    # Names made up for the test, with characters that JSON must escape.
+    rows = [("humidity", "2026-03-01T00:00:10", "x", 5.5), ("air_temp", None, 'say "é"\n\\', None),
+            ("air_pressure", "2026-03-01", None, 1e-7)]
+    readings = spark.createDataFrame(rows, "topic string, datetime string, track string, measure double")
+    sent = messages.encode_sensor_messages(readings)
+    back = with_reading(sent).select("topic", "r.datetime", "r.track", measure_for_topic(F.col("r"), "topic"))
+    assert rows_of(back) == rows_of(readings)
+    by_topic = {r.topic: r for r in sent.collect()}
+    assert json.loads(by_topic["air_temp"].value) == {"datetime": None, "track": rows[1][2], "air_temperature": None}
+    assert by_topic["air_pressure"].key is None and by_topic["air_temp"].key == rows[1][2].encode()
 
 
 def test_schema_checks_fail_on_a_wrong_table(spark, warehouse):
