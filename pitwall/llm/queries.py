@@ -14,6 +14,7 @@ from pitwall.llm.line_dedup import remove_repeated_lines
 from pitwall.llm.ngram_join import ngram_links
 from pitwall.llm.samples import fold, labelled_sample
 from pitwall.llm.secrets import count_kind, find_secrets, written
+from pitwall.llm.sharding import shuffle_into_shards
 from pitwall.llm.text_model import score_texts
 from pitwall.llm.token_rollup import commit_batch, token_totals
 from pitwall.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -114,3 +115,12 @@ def document_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents that hold passages of the benchmark, with the items they hold."""
     return find_passages(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deal all documents into eight shards of equal size in a random order; digests of each."""
+    dealt = shuffle_into_shards(_table(spark, source_dir, "documents"), shards=8)
+    text = F.coalesce("text", F.lit(""))
+    return dealt.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
+                        F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))
