@@ -100,7 +100,12 @@ def _spans_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def fit_languages(sample: pd.DataFrame, size: int = 8, steps: int = 250, rows: int = 192,
                   rate: float = 0.02) -> LanguageModel:
-    """Train on ``text`` and ``label`` by backpropagation through time, with Adam."""
+    """Train on ``text`` and ``label`` by backpropagation through time, with Adam.
+
+    Without any row the only language is ``und``. Training reads the first half of each span of
+    bytes, from which the states of the second half follow in the same way."""
+    if not len(sample):
+        sample = pd.DataFrame({"text": ["-"], "label": ["und"]})
     random = np.random.default_rng(5)
     languages = sorted(sample["label"].unique())
     codes, used, first = _spans_of(pa.array(sample["text"], pa.string()))
