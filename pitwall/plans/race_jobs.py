@@ -194,3 +194,9 @@ def run_team_season_scorecard(spark, source_dir, warehouse=None) -> DataFrame:
     """Entries, wins, podiums, retirements, poles and points of every team and season."""
     return _report(spark, source_dir, warehouse, "team_season_scorecard", lambda raw: reports.team_season_scorecard(
         raw.f1_results, raw.f1_sprint_results, raw.f1_qualifying, raw.f1_races, raw.f1_constructors))
+
+
+def run_standings_by_round(spark, source_dir, warehouse=None) -> DataFrame:
+    """Standings of every title race after each of its rounds."""
+    return _report(spark, source_dir, warehouse, "standings_by_round", lambda raw: reports.standings_by_round(
+        raw.f1_results, raw.f1_sprint_results, raw.f1_races, raw.f1_drivers))

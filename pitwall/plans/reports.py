@@ -99,22 +99,26 @@ def top_driver_countries(counts: DataFrame, k: int = 10) -> DataFrame:
 
 def _of_season(results: DataFrame, races: DataFrame, key: str = "resultid") -> DataFrame:
     """Each result once, with the season of its race; results of unknown races are left out."""
-    seasons = races.select("raceid", to_int("year").alias("season"))
+    seasons = races.select("raceid", to_int("year").alias("season"), "round")
     return results.dropDuplicates([key]).join(seasons, "raceid")
 
 
+def _driver_results(results: DataFrame, sprints: DataFrame, races: DataFrame) -> DataFrame:
+    """Race and sprint results together: season, round, driverid, points of either kind, wins."""
+    race = _of_season(results, races).select(
+        "season", "round", "driverid", F.col("points").alias("race_points"), F.lit(0.0).alias("sprint_points"),
+        (F.col("position") == "1").cast("int").alias("wins"))
+    return race.unionByName(_of_season(sprints, races).select(
+        "season", "round", "driverid", F.lit(0.0).alias("race_points"), F.col("points").alias("sprint_points"),
+        F.lit(0).alias("wins")))
+
+
 def season_standings(results: DataFrame, sprints: DataFrame, races: DataFrame, drivers: DataFrame) -> DataFrame:
     """Every driver's points, wins and place in each season, sprints included.
 
     Equal totals share a place. Both kinds of result are united before they are grouped, so that
     the ranking sees one row for each season and driver."""
-    race = _of_season(results, races).select(
-        "season", "driverid", F.col("points").alias("race_points"), F.lit(0.0).alias("sprint_points"),
-        (F.col("position") == "1").cast("int").alias("wins"))
-    sprint = _of_season(sprints, races).select(
-        "season", "driverid", F.lit(0.0).alias("race_points"), F.col("points").alias("sprint_points"),
-        F.lit(0).alias("wins"))
-    totals = (race.unionByName(sprint).groupBy("season", "driverid")
+    totals = (_driver_results(results, sprints, races).groupBy("season", "driverid")
               .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("race_points", "sprint_points", "wins")])
               .withColumn("total_points", F.col("race_points") + F.col("sprint_points")))
     place = F.rank().over(Window.partitionBy("season").orderBy(F.col("total_points").desc()))
@@ -150,3 +154,25 @@ def team_season_scorecard(results: DataFrame, sprints: DataFrame, qualifying: Da
         *[F.coalesce(F.sum(c), F.lit(d)).alias(c) for c, d in columns.items()])
     teams = constructors.select("constructorid", F.col("name").alias("team"))
     return totals.join(teams, "constructorid", "left").select("season", "constructorid", "team", *columns)
+
+
+def standings_by_round(results: DataFrame, sprints: DataFrame, races: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Each driver's points, wins, place and gap to the leader after every round with a result.
+
+    A driver's total holds until the next round with a result, so that those who are absent are
+    compared too. Rankings are split by season and round."""
+    per_round = (_driver_results(results, sprints, races).groupBy("season", "round", "driverid")
+                 .agg(F.sum(F.col("race_points") + F.col("sprint_points")).alias("points"), F.sum("wins").alias("wins")))
+    career = Window.partitionBy("season", "driverid").orderBy("round")
+    totals = per_round.select("season", "driverid", F.col("round").alias("since"), F.lead("round").over(career).alias("next"),
+                              F.sum("points").over(career).alias("points_so_far"), F.sum("wins").over(career).alias("wins_so_far"))
+    rounds = per_round.groupBy("season").agg(F.collect_set("round").alias("rounds"))  # of one calendar
+    holds = F.expr("filter(rounds, r -> r >= since and (next is null or r < next))")
+    grid = totals.join(rounds, totals["season"].eqNullSafe(rounds["season"])).select(
+        totals["season"], "driverid", "since", "points_so_far", "wins_so_far", F.explode(holds).alias("round"))
+    field = Window.partitionBy("season", "round")
+    ranked = grid.withColumns({"place": F.rank().over(field.orderBy(F.col("points_so_far").desc())),
+                               "gap": F.max("points_so_far").over(field) - F.col("points_so_far")})
+    names = drivers.select("driverid", full_name("forename", "surname").alias("driver"))
+    return ranked.where("round = since").join(names, "driverid", "left").select(
+        "season", "round", "driverid", "driver", "points_so_far", "wins_so_far", "place", "gap")

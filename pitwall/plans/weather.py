@@ -6,10 +6,11 @@ and all four topics go through a single grouping when they are aligned.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from pitwall.functions import minute_of, surrogate_key, utc_timestamp
 from pitwall.functions.readings import MEASURE_BY_TOPIC, TOPICS, measure_for_topic, with_reading
+from pitwall.operators.medians import weighted_medians
 from pitwall.operators.timeseries import align_series, latest_per_key, missing_series
 
 # Names of the aligned weather columns, per topic.
@@ -93,3 +94,72 @@ def air_temp_range_failures(records: DataFrame, lo: float = -100.0, hi: float =
     staged = stage_sensor(records, "air_temp")
     t = F.col("air_temperature")
     return staged.where((t < lo) | (t > hi)).select("datetime", "track", "air_temperature")
+
+
+def sensor_glitches(records: DataFrame, k: float = 5) -> DataFrame:
+    """Readings further from what is usual than ``k`` times the usual distance.
+
+    What is usual is the median of a topic's readings in the same hour of the day; so is the
+    distance from it. The log is counted by measure first, and both medians come from the counts.
+    """
+    hour = F.coalesce(F.hour(utc_timestamp("datetime")), F.lit(-1))  # -1: times that can't be read
+    rows = readings(records).where("datetime is not null and measure is not null").withColumn("hour", hour)
+    keys = ["topic", "hour"]
+    counts = rows.groupBy(*keys, "measure").agg(F.count(F.lit(1)).alias("n"))
+    usual = weighted_medians(counts, keys, "measure", "n", "usual")
+    far = counts.join(usual, keys).select(*keys, "usual", F.abs(F.col("measure") - F.col("usual")).alias("distance"), "n")
+    limits = weighted_medians(far, [*keys, "usual"], "distance", "n", "spread")
+    return (rows.join(limits, keys)
+            .where(F.abs(F.col("measure") - F.col("usual")) > k * F.col("spread") + 1e-6)
+            .select("topic", "partition", "offset", "datetime", "track", "measure", "usual", "spread"))
+
+
+def weather_changes(records: DataFrame) -> DataFrame:
+    """What each hourly build of the weather table added or revised.
+
+    A build at the end of an hour covers all readings appended before. Readings are summed by
+    track, minute and build, and the builds' sums are added up in order, so that no build reads
+    the log again.
+    """
+    rows = readings(records).withColumn("built_at", F.date_trunc("hour", "timestamp") + F.expr("interval 1 hour"))
+    sums = []
+    for t in TOPICS:
+        measure = F.when(F.col("topic") == t, F.col("measure"))
+        sums += [F.count_if(F.col("topic") == t).alias(f"n_{t}"), F.sum(measure).alias(f"s_{t}"),
+                 F.count(measure).alias(f"c_{t}")]
+    keys = ["datetime_minute", "track"]
+    new = rows.groupBy(*keys, "built_at").agg(*sums)
+    so_far = Window.partitionBy(*keys).orderBy("built_at")
+    upto = new.select(*keys, "built_at", *[F.sum(c).over(so_far).alias(c) for c in new.columns if c[1] == "_"])
+    complete = upto.where(" and ".join(f"n_{t} > 0" for t in TOPICS))
+    first = F.row_number().over(so_far) == 1
+    return complete.select("built_at", *keys, F.when(first, "new").otherwise("revised").alias("change"),
+                           *[F.round(F.try_divide(f"s_{t}", f"c_{t}"), 1).alias(t) for t in TOPICS])
+
+
+SESSIONS = {"race": ("date", "time"), "quali": ("quali_date", "quali_time"), "fp1": ("fp1_date", "fp1_time"),
+            "fp2": ("fp2_date", "fp2_time"), "fp3": ("fp3_date", "fp3_time")}
+
+
+def session_weather(races: DataFrame, circuits: DataFrame, records: DataFrame, hours: int = 2) -> DataFrame:
+    """Mean weather of every session of the calendar with a valid start, over ``hours`` from it.
+
+    Sessions meet readings by track and hour, so that only readings of a session's own hours are
+    compared with its start and end. Sessions without readings are kept.
+    """
+    starts = [F.struct(F.lit(name).alias("session"), F.when(
+        F.col(day).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & F.col(time).rlike(r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
+        F.try_to_timestamp(F.concat_ws(" ", day, time), F.lit("yyyy-MM-dd HH:mm:ss"))).alias("starts_at"))
+        for name, (day, time) in SESSIONS.items()]
+    sessions = (races.select("raceid", "circuitid", F.inline(F.array(*starts))).where("starts_at is not null")
+                .join(circuits.select("circuitid", F.col("circuitref").alias("track")), "circuitid", "left"))
+    length = F.expr(f"interval {hours} hours")
+    within = sessions.withColumn("ends_at", F.col("starts_at") + length).withColumn("hour", F.explode(F.sequence(
+        F.date_trunc("hour", "starts_at"), F.date_trunc("hour", F.col("starts_at") + length), F.expr("interval 1 hour"))))
+    taken = (readings(records).select("topic", "track", "measure", utc_timestamp("datetime").alias("at"))
+             .withColumn("hour", F.date_trunc("hour", "at")))
+    means = (taken.join(within, ["track", "hour"]).where("at >= starts_at and at < ends_at")
+             .groupBy("raceid", "session").agg(F.count(F.lit(1)).alias("readings"), *[
+                 F.avg(F.when(F.col("topic") == t, F.col("measure"))).alias(t) for t in TOPICS]))
+    return sessions.join(means, ["raceid", "session"], "left").select(
+        "raceid", "session", "starts_at", F.coalesce("readings", F.lit(0)).alias("readings"), *TOPICS)

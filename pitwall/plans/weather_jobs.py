@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.functions.readings import TOPICS
+from pitwall.operators.incremental import load_newer
 from pitwall.operators.store import Warehouse
 from pitwall.plans import weather
 from pitwall.plans.race_jobs import store_and_check
@@ -91,6 +94,27 @@ def run_air_temp_range_failures(spark, source_dir, warehouse=None) -> DataFrame:
     return weather.air_temp_range_failures(raw.sensor_records)
 
 
+def run_sensor_glitches(spark, source_dir, warehouse=None, k: float = 5) -> DataFrame:
+    """Absurd readings of all four sensors."""
+    raw, _ = _setup(spark, source_dir, warehouse, "sensor_glitches")
+    return weather.sensor_glitches(raw.sensor_records, k)
+
+
+def run_session_weather(spark, source_dir, warehouse=None, hours: int = 2) -> DataFrame:
+    """Weather during every practice, qualifying and race session."""
+    raw, _ = _setup(spark, source_dir, warehouse, "session_weather")
+    return weather.session_weather(raw.f1_races, raw.f1_circuits, raw.sensor_records, hours)
+
+
+def run_publish_weather_changes(spark, source_dir, warehouse=None) -> DataFrame:
+    """Append to the feed what the hourly builds since the last one published have changed.
+
+    Consumers read the feed past the newest ``built_at`` that they know."""
+    raw, wh = _setup(spark, source_dir, warehouse, "weather_changes")
+    load_newer(wh, "outbox", "weather_changes", weather.weather_changes(raw.sensor_records), "built_at", uuid.uuid4().hex)
+    return wh.read("outbox", "weather_changes")
+
+
 def run_build_weather_warehouse(spark, source_dir, warehouse=None) -> DataFrame:
     """First full build of the weather path: four staging tables, four minute tables (each
     from its stored staging table), then the aligned weather table from the stored minute

@@ -13,8 +13,9 @@ from pitwall.operators import store
 from pitwall.operators.incremental import load_newer
 from pitwall.operators.partitions import PartitionedTable
 from pitwall.operators.store import Warehouse
-from pitwall.plans import load_jobs
+from pitwall.plans import load_jobs, race_jobs
 from pitwall.plans.database_sync import GROWING, REPLACED, sync_race_database
+from pitwall.plans.race_refresh import refresh_race_table
 from tests.helpers import rows_of
 
 
@@ -146,3 +147,22 @@ def test_snapshot_passes_over_older_clocks(spark, warehouse, tmp_path):
     # The run of the 5th found no change, and still counts.
     assert run("new", 5) == run("new", 3) == {("old", True)}
     assert run("new", 6) == {("old", False), ("new", True)}
+
+
+def test_race_table_holds_back_incomplete_results(spark, data_dir, warehouse, monkeypatch):
+    raw = lambda name: spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet")
+    last = raw("f1_races").agg(F.max("raceid")).first()[0]
+    early = lambda name: raw(name).where(F.col("raceid") < last) if name == "f1_races" else raw(name)
+    sync_race_database(early, warehouse, 1)
+    first = refresh_race_table(warehouse, 1).count()
+    waiting = warehouse.read("staging", "waiting_results")
+    assert 0 < waiting.count() and {last} <= {r.raceid for r in waiting.select("raceid").distinct().collect()}
+    sync_race_database(raw, warehouse, 2)
+    with monkeypatch.context() as m:
+        m.setattr(Warehouse, "overwrite", lambda *a, **k: (_ for _ in ()).throw(OSError("driver lost")))
+        with pytest.raises(OSError):
+            refresh_race_table(warehouse, 2)
+    table = refresh_race_table(warehouse, 2)
+    whole = race_jobs.run_obt_race_result(spark, f"{data_dir}/sf0.001")
+    assert rows_of(table.select(*whole.columns)) == rows_of(whole)
+    assert table.where("entered_in = 1").count() == first
