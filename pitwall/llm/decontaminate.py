@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.tables import without_rows
 from pitwall.llm.words import hash_words, row_slices
 
 #: Words are numbered by hash. This bounds every table of weights.
@@ -257,5 +258,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those that hold a benchmark item. Keeps all columns."""
-    return docs.join(find_passages(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rows whose text holds a benchmark item. Keeps all columns.
+
+    Rows that share an id are judged one by one; those with a null text stay.
+    """
+    return without_rows(docs, lambda texts: find_passages(texts, benchmark))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.tables import components, keep_members, local_roots, meeting, pair_blocks, stored
+from pitwall.llm.tables import components, keep_members, local_roots, meeting, pair_blocks, stored, without_rows
 from pitwall.llm.words import hash_words, mix, row_slices, word_groups
 
 BLOCK = 512
@@ -174,9 +174,9 @@ def ngram_links(docs: DataFrame, size: int = 5, similarity: float = 0.8,
 
 
 def drop_near_copies(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with one document left of each group that :func:`ngram_links` finds.
+    """``docs`` with one row left of each group of texts that :func:`ngram_links` finds.
 
-    Keeps all columns. Documents without links, and rows without an id, stay.
+    Keeps all columns. Each row counts as a document of its own, also if it shares its id with
+    others or has none; so one of several equal rows stays. Texts without words stay.
     """
-    gone = ngram_links(docs, **options).where("not kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    return without_rows(docs, lambda texts: ngram_links(texts, **options).where("not kept"))

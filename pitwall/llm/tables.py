@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def without_rows(docs: DataFrame, found: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` without the rows whose numbers ``found`` returns as ``doc_id``.
+
+    ``found`` gets the texts with a number for each row in place of its id, so that rows which
+    share an id, or have none, are told apart. All columns are kept, whatever their names.
+    """
+    names = [f"_{i}" for i in range(len(docs.columns))]
+    rows = stored(docs.toDF(*names).withColumn("doc_id", F.monotonically_increasing_id()), "numbered")
+    gone = found(rows.select("doc_id", F.col(names[docs.columns.index("text")]).alias("text"))).select("doc_id").distinct()
+    return rows.join(gone, "doc_id", "left_anti").select(*names).toDF(*docs.columns)
+
+
 def keep_members(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """Rows whose ``key`` is in the column of the same name of ``wanted``.
 
