@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.words import LOWER, Words, hash_words, row_slices
 
+#: Bytes of text scored at once. The tables for each word take many times that.
+SLICE = 1 << 20
 FEATURES = 1 << 22
 PREFIXES = (4, 5)
 RUN = 64
@@ -182,7 +184,7 @@ def _scored(rows: DataFrame, model: ToxicityModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            for low, high in row_slices(batch.column(1)):
+            for low, high in row_slices(batch.column(1), SLICE):
                 row, texts = (c.slice(low, high - low) for c in batch.columns)
                 words = hash_words(texts, fold=LOWER, prefixes=PREFIXES)
                 chances = marginals(model, words)
