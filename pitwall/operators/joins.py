@@ -32,16 +32,3 @@ def join_valid_at(fact: DataFrame, dim: DataFrame, keys: list[str], at: str,
         F.col(f"__d_{c}").alias(c) for c in dim.columns if c not in keys and c not in fact.columns
     ]
     return joined.select(*keep)
-
-
-def denormalize(fact: DataFrame, dims: list[tuple[DataFrame, str | list[str]]]) -> DataFrame:
-    """Star join: inner-join a fact to each dimension on its key (or keys), in the given order.
-
-    Join strategies are left to the planner: dimensions under the broadcast threshold (a size
-    Spark measures, not assumes) are broadcast, larger ones shuffle, and AQE re-plans on
-    runtime sizes and splits skewed keys.
-    """
-    out = fact
-    for dim, key in dims:
-        out = out.join(dim, on=key if isinstance(key, list) else [key], how="inner")
-    return out

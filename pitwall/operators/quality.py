@@ -135,17 +135,3 @@ def run_checks(spark: SparkSession, model: str, df: DataFrame | None,
 def failing_rows(df: DataFrame, check: Check) -> DataFrame:
     """The rows of ``df`` that fail a row-level check."""
     return df.where(failing_rows_predicate(check))
-
-
-def freshness(df: DataFrame, loaded_at: str, as_of: Column, warn_after_seconds: int) -> DataFrame:
-    """Newest load time, its age in whole seconds at ``as_of``, and 'pass' or 'warn'.
-
-    An empty input gives one row with NULL time and age and status 'warn'.
-    """
-    newest = df.agg(F.max(loaded_at).alias("max_loaded_at"))
-    age = F.floor((F.unix_micros(as_of) - F.unix_micros(F.col("max_loaded_at"))) / F.lit(1_000_000))
-    return newest.select(
-        "max_loaded_at",
-        age.cast("long").alias("age_seconds"),
-    ).withColumn("status", F.when(F.col("age_seconds") <= warn_after_seconds, F.lit("pass"))
-                 .otherwise(F.lit("warn")))

@@ -49,7 +49,3 @@ MART_CHECKS: dict[str, list[Check]] = {
 }
 
 ALL_CHECKS: dict[str, list[Check]] = {**STAGING_CHECKS, **MART_CHECKS}
-
-
-def count_checks() -> int:
-    return sum(len(v) for v in ALL_CHECKS.values())
