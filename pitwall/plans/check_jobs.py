@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -140,13 +141,13 @@ def run_sensor_freshness(spark, source_dir, warehouse=None, as_of=None,
     return sensor_freshness(raw.sensor_records, at, warn_after_seconds)
 
 
-def built_models(raw: RawSource) -> dict[str, DataFrame]:
-    """Every checked model, built as DataFrames from the raw tables."""
+def built_models(raw: RawSource, store: Callable[[str, DataFrame], DataFrame]) -> dict[str, DataFrame]:
+    """Every checked model, stored by ``store`` (name, rows). Minute tables are built from the stored
+    readings, so that the sensor log is decoded once."""
     rows = racing.race_result_rows(raw.f1_results, raw.f1_races, raw.f1_status)
     models = {model: stage(raw.table(raw_name)) for model, (raw_name, stage) in RACE_STAGING.items()}
     for topic in TOPICS:
-        staged = weather.stage_sensor(raw.sensor_records, topic)
-        models[f"iot_{topic}"] = staged
+        staged = models[f"iot_{topic}"] = store(f"iot_{topic}", weather.stage_sensor(raw.sensor_records, topic))
         models[f"iot_{topic}_1min"] = weather.minute_table(staged, topic)
     models.update({
         "dim_circuit": racing.dim_circuit(raw.f1_circuits),
@@ -158,7 +159,8 @@ def built_models(raw: RawSource) -> dict[str, DataFrame]:
         "fact_sprint_result": racing.fact_sprint_result(raw.f1_sprint_results, raw.f1_races),
         "fact_qualifying_result": racing.fact_qualifying_result(raw.f1_qualifying, raw.f1_races),
     })
-    return models
+    done = {f"iot_{topic}" for topic in TOPICS}
+    return {name: df if name in done else store(name, df) for name, df in models.items()}
 
 
 def check_suite(spark: SparkSession, models: dict[str, DataFrame],
@@ -172,5 +174,4 @@ def check_suite(spark: SparkSession, models: dict[str, DataFrame],
 def run_warehouse_check_suite(spark, source_dir, warehouse=None) -> DataFrame:
     """Build and store every checked model, then run all 82 declared checks on what was stored."""
     wh = warehouse or Warehouse.fresh(spark, "warehouse_check_suite")
-    models = built_models(_raw(spark, source_dir))
-    return check_suite(spark, {name: wh.overwrite(df, "checked", name) for name, df in models.items()})
+    return check_suite(spark, built_models(_raw(spark, source_dir), lambda name, df: wh.overwrite(df, "checked", name)))
