@@ -1,9 +1,10 @@
-"""Benchmark passages inside documents, found by latent semantic search.
+"""Benchmark passages inside documents, found by latent semantic retrieval.
 
-Passages are vectors of word weights (TF-IDF) in spaces spanned by the singular vectors of groups
-of the benchmark's passages. A group has no more passages than its space has dimensions, so each
-one lies in it whole. Windows of the documents that point the same way as an item are then compared
-with it word by word.
+Passages are vectors of word weights (TF-IDF). A randomised singular value decomposition, whose
+products are computed over all passages by Spark, gives the latent space that holds most of them.
+What a passage has outside that space is kept as a random sketch, so that unusual passages of a
+large benchmark are found as well. Windows of the documents that point the same way as a passage
+are then compared with it word by word.
 """
 
 from __future__ import annotations
@@ -16,37 +17,38 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.tables import without_rows
+from pitwall.llm.tables import stored, without_rows
 from pitwall.llm.words import hash_words, row_slices
 
-#: Words are numbered by hash. This bounds every table of weights.
-TERMS = 1 << 18
-#: Dimensions of a space, and so the items of a group, at most. A group of long items has fewer: it
-#: ends before it has more than WORDS words.
-RANK, WORDS = 256, 1 << 17
+#: Words are numbered by hash. This bounds every table of weights and vectors.
+TERMS = 1 << 17
+#: Dimensions of the latent space and of the sketch of what lies outside it.
+RANK, SKETCH = 128, 128
+#: Further dimensions while the space is searched for, and products with all passages.
+SPARE, PRODUCTS = 10, 3
 #: Words that make up more than this part of all have only the weight LIGHT.
 COMMON, LIGHT = 1e-3, np.float32(0.1)
 STEP = 8
-#: Items read at once, and numbers in the tables of the groups searched in one pass, at most.
-ITEMS, NUMBERS = 10_000, 1 << 26
+#: Items searched for in one pass over the documents, about, and windows compared at once.
+ITEMS, WINDOWS = 50_000, 2048
 #: Parts of an item's cosine with a window holding it unchanged, and of its words in order.
-SIMILAR, OVERLAP, WITH_ANSWER = 0.7, 0.8, 0.6
+SIMILAR, OVERLAP, WITH_ANSWER = 0.55, 0.8, 0.6
 
 
-class Item(NamedTuple):
-    """A benchmark item: its words, and those of its last line, which holds the answer."""
+class Space(NamedTuple):
+    """The row of each term in ``vectors`` (-1: none), which hold latent and sketched dimensions."""
 
-    item_id: int
-    words: np.ndarray
-    answer: np.ndarray
+    rows: np.ndarray
+    vectors: np.ndarray
 
 
-class Group(NamedTuple):
-    """The row of each term in the tables of ``items`` (-1: none); and by window width the items,
-    a table with a row for each term and a column for each item, and the items' lowest cosine."""
+class Items(NamedTuple):
+    """Items searched for with windows of one width: ids, directions (one column each), and the
+    least part of a window's weight that must lie in the benchmark's words."""
 
-    rows: np.ndarray
-    items: dict[int, tuple[list[Item], np.ndarray, float]]
+    ids: np.ndarray
+    directions: np.ndarray
+    least: float
 
 
 def _terms(hashes: np.ndarray) -> np.ndarray:
@@ -76,17 +78,90 @@ def term_weights(texts: DataFrame) -> np.ndarray:
     return np.maximum(np.log(COMMON * counts.sum() / counts), LIGHT).astype(np.float32)
 
 
-def singular_vectors(passages: list[np.ndarray], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Terms, and their rows in the right singular vectors of the TF-IDF matrix of ``passages``."""
-    terms = np.unique(np.concatenate(passages))
-    matrix = np.zeros((len(passages), len(terms)), np.float32)
-    for row, own in zip(matrix, passages):
-        used, counts = np.unique(own, return_counts=True)
-        row[np.searchsorted(terms, used)] = counts * weights[used]
-        row /= np.linalg.norm(row)
-    sizes, turn = np.linalg.eigh((matrix @ matrix.T).astype(float))
-    kept = sizes > 1e-6 * sizes.max()
-    return terms, matrix.T @ (turn[:, kept] / np.sqrt(sizes[kept])).astype(np.float32)
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of each item, and those of its last line, which holds the answer."""
+    for batch in batches:
+        for low, high in row_slices(batch.column(1)):
+            ids, texts = (c.slice(low, high - low) for c in batch.columns)
+            last = pa.array([(t or "").strip().rpartition("\n")[2] for t in texts.to_pylist()], pa.string())
+            columns = [[w.hashes[a:b].tobytes() for a, b in zip(w.first[:-1], w.first[1:])]
+                       for w in (hash_words(texts), hash_words(last))]
+            yield pa.RecordBatch.from_arrays([ids, *(pa.array(c, pa.binary()) for c in columns)],
+                                             ["item_id", "words", "answer"])
+
+
+def passage_vector(words: bytes, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Terms of a passage and their weights, as a vector of length 1.
+
+    Common words are left out, unless the passage has no others.
+    """
+    terms, counts = np.unique(_terms(np.frombuffer(words, np.uint64)), return_counts=True)
+    rare = weights[terms] > LIGHT
+    if rare.any():
+        terms, counts = terms[rare], counts[rare]
+    values = counts * weights[terms]
+    return terms, values / np.linalg.norm(values)
+
+
+def _passage_terms(weights):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = [passage_vector(w, weights.value)[0] for w in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(own)) if own else [], pa.int64())], ["term"])
+    return run
+
+
+def _times_passages(weights, shared):
+    """Each task's part of the product of the passages' Gram matrix with a basis."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        used, basis = shared.value
+        total = np.zeros_like(basis)
+        for batch in batches:
+            for words in batch.column(0).to_pylist():
+                terms, values = passage_vector(words, weights.value)
+                at = np.searchsorted(used, terms)
+                total[at] += np.outer(values, values @ basis[at])
+        filled = np.flatnonzero(total.any(axis=1))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(filled), pa.array([total[i].tobytes() for i in filled], pa.binary())], ["at", "part"])
+    return run
+
+
+def _add_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for at, part in zip(*(c.to_pylist() for c in batch.columns)):
+            sums[at] = sums.get(at, 0) + np.frombuffer(part, np.float32)
+    yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()),
+                                      pa.array([v.tobytes() for v in sums.values()], pa.binary())], ["at", "part"])
+
+
+def latent_space(passages: DataFrame, weights) -> Space:
+    """The space of the largest singular vectors of all ``passages``, by randomised decomposition.
+
+    A random basis is multiplied with the passages' Gram matrix and made orthogonal again, a few
+    times. The passages stay in Spark; a basis has one row for each of their terms, TERMS at most.
+    """
+    words = passages.select("words")
+    used = np.sort(words.mapInArrow(_passage_terms(weights), "term long").distinct().toPandas()["term"].to_numpy())
+    draw = np.random.default_rng(1)
+    basis = draw.standard_normal((len(used), RANK + SPARE), np.float32)
+    for _ in range(PRODUCTS):
+        shared = words.sparkSession.sparkContext.broadcast((used, basis))
+        parts = (words.mapInArrow(_times_passages(weights, shared), "at long, part binary")
+                 .repartition("at").mapInArrow(_add_parts, "at long, part binary").toPandas())
+        product = np.zeros_like(basis)
+        product[parts["at"]] = np.frombuffer(b"".join(parts["part"]), np.float32).reshape(-1, basis.shape[1])
+        shared.destroy()
+        basis, rest = np.linalg.qr(product)
+        basis = np.pad(basis, ((0, 0), (0, product.shape[1] - basis.shape[1])))
+    turn, sizes, _ = np.linalg.svd(rest)
+    latent = basis[:, :len(turn)] @ turn[:, :len(sizes)][:, sizes > 1e-5 * sizes.max()][:, :RANK]
+    sketch = draw.standard_normal((len(used), SKETCH), np.float32) / np.float32(np.sqrt(SKETCH))
+    sketch -= latent @ (latent.T @ sketch)
+    rows = np.full(TERMS, -1, np.int32)
+    rows[used] = np.arange(len(used))
+    return Space(rows, np.hstack([latent, sketch]))
 
 
 def window_width(words: int) -> int:
@@ -97,65 +172,37 @@ def window_width(words: int) -> int:
     return width
 
 
-def build_group(items: list[Item], weights: np.ndarray) -> Group:
-    """The space of RANK items at most, and the items in it."""
-    passages = [_terms(item.words) for item in items]
-    terms, space = singular_vectors(passages, weights)
-    place = np.full(TERMS, -1, np.int32)
-    place[terms] = np.arange(len(terms))
-    usual = float((weights ** 2 * np.exp(-weights)).sum() / np.exp(-weights).sum())
-    # Common words are left out, except for items that have no others.
-    needed = weights > LIGHT
-    for own in passages:
-        if not needed[own].any():
-            needed[own] = True
-    place[~needed] = -1
-    by_width: dict[int, tuple[list[Item], list[np.ndarray], list[float]]] = {}
-    for item, own in zip(items, passages):
-        used = own[place[own] >= 0]
-        width = window_width(len(own))
-        members, vectors, limits = by_width.setdefault(width, ([], [], []))
-        members.append(item)
-        # The cosine with a window of usual words around the item, and what may go missing of it.
-        size = float(weights[used] @ weights[used])
-        limits.append(SIMILAR * np.sqrt(size / (size + usual * (width - len(own)))))
-        vectors.append(weights[used] @ space[place[used]] / np.sqrt(size) / limits[-1])
-    return Group(place, {width: (members, space @ np.array(vectors, np.float32).T, min(limits))
-                         for width, (members, vectors, limits) in by_width.items()})
-
-
-def build_groups(benchmark: DataFrame, weights: np.ndarray) -> Iterator[Group]:
-    """Groups of ITEMS benchmark items at most (item_id, text), items of similar length together."""
-    rows = benchmark.select("item_id", "text").toPandas()
-    texts = [t or "" for t in rows["text"]]
-    words = hash_words(pa.array(texts, pa.string()))
-    last = hash_words(pa.array([t.strip().rpartition("\n")[2] for t in texts], pa.string()))
-    group, size = [], 0
-    for i in np.argsort(np.diff(words.first), kind="stable"):
-        own = words.hashes[words.first[i]:words.first[i + 1]]
-        if not len(own):
-            continue
-        if group and (len(group) == RANK or size + len(own) > WORDS):
-            yield build_group(group, weights)
-            group, size = [], 0
-        group.append(Item(int(rows["item_id"][i]), own, last.hashes[last.first[i]:last.first[i + 1]]))
-        size += len(own)
-    if group:
-        yield build_group(group, weights)
-
-
-def _passes(groups: Iterator[Group]) -> Iterator[list[Group]]:
-    """Lists of groups whose tables have NUMBERS numbers together, or one group of more."""
-    some, size = [], 0
-    for group in groups:
-        own = sum(table.size for _, table, _ in group.items.values())
-        if some and size + own > NUMBERS:
-            yield some
-            some, size = [], 0
-        some.append(group)
-        size += own
-    if some:
-        yield some
+def _directions(weights, space):
+    """Items as directions in the space, scaled so that a product of 1 or more is similar enough."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weight, (rows, vectors) = weights.value, space.value
+        usual = float((weight ** 2 * np.exp(-weight)).sum() / np.exp(-weight).sum())
+        for batch in batches:
+            widths, least, directions = [], [], []
+            for words in batch.column(1).to_pylist():
+                terms, values = passage_vector(words, weight)
+                own = values @ vectors[rows[terms]]
+                n = len(words) // 8
+                size = float((weight[_terms(np.frombuffer(words, np.uint64))] ** 2).sum())
+                widths.append(window_width(n))
+                # The cosine with a window of usual words around the item, and what may go missing of it.
+                limit = SIMILAR * np.sqrt(size / (size + usual * (widths[-1] - n)))
+                least.append(limit * np.linalg.norm(own))
+                directions.append((own / (own @ own) / limit).astype(np.float32).tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(widths, pa.int64()), pa.array(least, pa.float64()),
+                 pa.array(directions, pa.binary())], ["item_id", "width", "least", "direction"])
+    return run
+
+
+def _by_width(passages: DataFrame, weights, space) -> dict[int, Items]:
+    """Directions of about ITEMS passages, by the width of windows that can hold them."""
+    rows = passages.select("item_id", "words").mapInArrow(
+        _directions(weights, space), "item_id long, width long, least double, direction binary").toPandas()
+    return {int(width): Items(some["item_id"].to_numpy(),
+                              np.frombuffer(b"".join(some["direction"]), np.float32).reshape(len(some), -1).T,
+                              float(some["least"].min()))
+            for width, some in rows.groupby("width")}
 
 
 def common_words(a: np.ndarray, b: np.ndarray) -> int:
@@ -170,91 +217,118 @@ def common_words(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - free.bit_count()
 
 
-def _matches(item: Item, words: np.ndarray) -> float:
+def _overlap(item: np.ndarray, answer: np.ndarray, words: np.ndarray) -> float:
     """The part of an item's words found in order; 0 if that isn't enough for a match."""
-    part = common_words(item.words, words) / len(item.words)
+    part = common_words(item, words) / len(item)
     if part >= OVERLAP:
         return part
-    n = len(item.answer)
-    if part < WITH_ANSWER or not 0 < n < len(item.words) or n > len(words):
+    n = len(answer)
+    if part < WITH_ANSWER or not 0 < n < len(item) or n > len(words):
         return 0.0
-    answered = (np.lib.stride_tricks.sliding_window_view(words, n) == item.answer).all(axis=1).any()
+    answered = (np.lib.stride_tricks.sliding_window_view(words, n) == answer).all(axis=1).any()
     return part if answered else 0.0
 
 
-def _windows(weights: np.ndarray, groups: list[Group], hashes: np.ndarray,
-             first: np.ndarray) -> Iterator[tuple[int, int, Item]]:
-    """(begin, end, item) of windows whose cosine with an item is high enough."""
+def _windows(weights: np.ndarray, space: Space, items: dict[int, Items], hashes: np.ndarray,
+             first: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """(begin, end, item_id) of windows similar enough to an item.
+
+    Windows begin every STEP words, so each is a run of blocks of STEP words whose vectors are
+    added up once for all widths.
+    """
     terms = _terms(hashes)
-    weight = weights[terms]
-    total = np.append(0, np.cumsum(weight.astype(float) ** 2))
+    row, squares = space.rows[terms], weights[terms].astype(float) ** 2
+    total = np.append(0, np.cumsum(squares))
+    known = np.append(0, np.cumsum(np.where(row >= 0, squares, 0)))
     counts = -(-np.diff(first) // STEP)
-    begin = (np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)) * STEP + np.repeat(first[:-1], counts)
-    limit = np.repeat(first[1:], counts)
-    for group in groups:
-        row = group.rows[terms]
-        known = np.append(0, np.cumsum(np.where(row >= 0, weight.astype(float) ** 2, 0)))
-        for width, (items, table, least) in group.items.items():
-            end = np.minimum(begin + width, limit)
-            norm = total[end] - total[begin]
-            # The cosine is at most the root of the weight's part that lies in the group's words.
-            open_ = np.flatnonzero(known[end] - known[begin] >= least ** 2 * norm)
-            for low in range(0, len(open_), 2048):
-                some = open_[low:low + 2048]
-                at = begin[some][:, None] + np.arange(width)
-                inside = at < end[some][:, None]
-                at = np.where(inside, at, 0)
-                place = np.where(inside, row[at], -1)
-                window, where = np.nonzero(place >= 0)
-                if not len(window):
-                    continue
-                found, start = np.unique(window, return_index=True)
-                sums = np.add.reduceat(table[place[window, where]] * weight[at[window, where]][:, None], start)
-                cosines = sums / np.sqrt(norm[some[found]])[:, None]
-                for i, j in zip(*np.nonzero(cosines >= 1)):
-                    yield int(begin[some[found[i]]]), int(end[some[found[i]]]), items[j]
-
-
-def _search(shared):
+    ends = np.cumsum(counts)
+    last = np.repeat(ends, counts)  # the block after the text's last one
+    begin = np.append((np.arange(len(last)) - np.repeat(ends - counts, counts)) * STEP + np.repeat(first[:-1], counts),
+                      len(hashes))
+    for low in range(0, len(last), WINDOWS):
+        here = np.arange(low, min(low + WINDOWS, len(last)))
+        open_, cover = {}, np.zeros(WINDOWS + max(items) // STEP + 1, int)
+        for width, some in items.items():
+            stop = np.minimum(here + width // STEP, last[here])
+            norm = total[begin[stop]] - total[begin[here]]
+            # The sketch keeps lengths only roughly, hence the 0.8.
+            kept = known[begin[stop]] - known[begin[here]] >= (0.8 * some.least) ** 2 * norm
+            if kept.any():
+                open_[width] = here[kept], stop[kept], np.sqrt(norm[kept])
+                np.add.at(cover, here[kept] - low, 1)
+                np.add.at(cover, stop[kept] - low, -1)
+        if not open_:
+            continue
+        high = max(int(stop.max()) for _, stop, _ in open_.values())
+        block = np.repeat(np.arange(high - low), np.diff(begin[low:high + 1]))
+        at = np.flatnonzero((row[begin[low]:begin[high]] >= 0) & (np.cumsum(cover) > 0)[block])
+        if not len(at):
+            continue
+        words, block = begin[low] + at, block[at]
+        filled, start = np.unique(block, return_index=True)
+        sums = np.zeros((high - low + 1, space.vectors.shape[1]), np.float32)
+        sums[filled + 1] = np.add.reduceat(
+            space.vectors[row[words]] * weights[terms[words]][:, None], start)
+        np.cumsum(sums, axis=0, out=sums)
+        for width, (start, stop, norm) in open_.items():
+            near = (sums[stop - low] - sums[start - low]) @ items[width].directions >= norm[:, None]
+            for i, j in zip(*np.nonzero(near)):
+                yield int(begin[start[i]]), int(begin[stop[i]]), int(items[width].ids[j])
+
+
+def _search(weights, space, items):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, high in row_slices(batch.column(1)):
+            for low, high in row_slices(batch.column(1), 1 << 20):
                 ids, texts = (c.slice(low, high - low) for c in batch.columns)
                 words = hash_words(texts)
-                best: dict[tuple[int, int], float] = {}
-                for a, b, item in _windows(*shared.value, words.hashes, words.first):
-                    key = int(np.searchsorted(words.first, a, "right")) - 1, item.item_id
-                    if best.get(key, 0) < 1:
-                        best[key] = max(best.get(key, 0), _matches(item, words.hashes[a:b]))
-                found = [(d, i, part) for (d, i), part in best.items() if part]
-                docs, items, parts = zip(*found) if found else ((), (), ())
+                found = list(_windows(weights.value, space.value, items.value, words.hashes, words.first))
+                docs = np.searchsorted(words.first, [a for a, _, _ in found], "right") - 1
                 yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(docs, pa.int64())), pa.array(items, pa.int64()), pa.array(parts, pa.float64())],
-                    ["doc_id", "item_id", "overlap"])
+                    [ids.take(pa.array(docs, pa.int64())), pa.array([i for _, _, i in found], pa.int64()),
+                     pa.array([words.hashes[a:b].tobytes() for a, b, _ in found], pa.binary())],
+                    ["doc_id", "item_id", "window"])
     return run
 
 
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        parts = [_overlap(*(np.frombuffer(x, np.uint64) for x in row))
+                 for row in zip(*(batch.column(c).to_pylist() for c in ("words", "answer", "window")))]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("item_id"), pa.array(parts, pa.float64())],
+                                         ["doc_id", "item_id", "overlap"])
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Which documents hold which benchmark items: (doc_id, item_id, overlap).
 
     Takes ``doc_id`` and ``text`` of ``docs`` and ``item_id`` and ``text`` of ``benchmark``. An
     item is found where a window of the document holds at least OVERLAP of its words in order,
     or WITH_ANSWER of them and its whole last line. Null, empty and wordless texts and rows
-    without an id match nothing. Every text is searched whole.
+    without an id match nothing. Every text is searched whole. Repeated rows count as one.
 
-    All groups of items whose tables fit in one broadcast are searched in one pass over the documents.
+    The documents are read once for every ITEMS items.
     """
+    spark = docs.sparkSession
     docs = docs.where("doc_id is not null").selectExpr("cast(doc_id as long) doc_id", "text")
-    benchmark = benchmark.where("item_id is not null").selectExpr("cast(item_id as long) item_id", "text")
-    weights = term_weights(docs)
-    blocks = -(-benchmark.count() // (ITEMS // 2))  # hashing deals unevenly
-    found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, overlap double")
+    passages = stored(benchmark.where("item_id is not null").selectExpr("cast(item_id as long) item_id", "text")
+                      .mapInArrow(_passages, "item_id long, words binary, answer binary")
+                      .where("octet_length(words) > 0"), "passages")
+    found = spark.createDataFrame([], "doc_id long, item_id long, overlap double")
+    n = passages.count()
+    if not n:
+        return found
+    weights = spark.sparkContext.broadcast(term_weights(docs))
+    space = spark.sparkContext.broadcast(latent_space(passages, weights))
+    blocks = -(-n // ITEMS)
     for block in range(blocks):
-        part = benchmark.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block)
-        for groups in _passes(build_groups(part, weights)):
-            shared = docs.sparkSession.sparkContext.broadcast((weights, groups))
-            found = found.union(docs.mapInArrow(_search(shared), found.schema))
-    return found.groupBy("doc_id", "item_id").agg(F.max("overlap").alias("overlap"))
+        part = passages.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block)
+        items = spark.sparkContext.broadcast(_by_width(part, weights, space))
+        if items.value:
+            near = docs.mapInArrow(_search(weights, space, items), "doc_id long, item_id long, window binary")
+            found = found.union(near.join(part, "item_id").select("doc_id", "item_id", "words", "answer", "window")
+                                .mapInArrow(_compare, found.schema))
+    return found.where("overlap > 0").groupBy("doc_id", "item_id").agg(F.max("overlap").alias("overlap"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

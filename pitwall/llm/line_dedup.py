@@ -2,7 +2,8 @@
 
 A line cut into ``EDITS + 1`` segments keeps at least one of them whole under ``EDITS`` edits.
 So lines are looked up by their segments, at the places where an edit can have moved them, and
-lines that meet there are compared by edit distance.
+lines that meet there are compared by edit distance. Lines with other digits say something else,
+as the rows of a table do, and are never taken for each other.
 """
 
 from __future__ import annotations
@@ -58,6 +59,13 @@ def line_hashes(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
         hashed(start[a:b], end[a:b]) for a, b, hashed in _pieces(codes, start, end))])
 
 
+def digit_hashes(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of the digits of each line."""
+    digit = (codes >= 48) & (codes <= 57)
+    before = np.append(0, np.cumsum(digit))
+    return line_hashes(codes[digit], before[start], before[end])
+
+
 def segment(length: np.ndarray, i: int) -> tuple[np.ndarray, np.ndarray]:
     """Begin and size of segment ``i`` of lines; the last segments take what is left over."""
     size, longer = np.divmod(length, EDITS + 1)
@@ -71,6 +79,7 @@ def segment_keys(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> Itera
     A line looks for lines of its length and up to EDITS shorter. If all edits before a segment
     and after it are to stay within EDITS, it can have moved to few places only.
     """
+    digits = digit_hashes(codes, start, end)
     for low, high, hashed in _pieces(codes, start, end):
         begin, length = start[low:high], (end - start)[low:high]
         for shorter in range(EDITS + 1):
@@ -79,7 +88,7 @@ def segment_keys(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> Itera
                 for moved in range(max(-i, shorter - (EDITS - i)), min(i, shorter + EDITS - i) + 1):
                     at = begin + place + moved
                     salt = ((length - shorter) * (EDITS + 1) + i).astype(np.uint64)
-                    yield low, high, mix(hashed(at, at + size) + mix(salt)), shorter == 0 and moved == 0
+                    yield low, high, mix(hashed(at, at + size) + mix(salt + digits[low:high])), shorter == 0 and moved == 0
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,10 +185,15 @@ def within_edits(a: str, b: str, edits: int = EDITS) -> bool:
     return bool(reached[edits] >> len(a) - len(b) + edits & 1)
 
 
+def _digits(line: str) -> str:
+    return "".join(c for c in line if "0" <= c <= "9")
+
+
 def _earlier_near(key: tuple, table: pa.Table) -> pa.Table:
-    """The lines of a cell that have an earlier one within EDITS."""
+    """The lines of a cell that have an earlier one within EDITS and with the same digits."""
     table = table.sort_by([("doc_id", "ascending"), ("doc", "ascending"), ("number", "ascending")])
     texts, lines = table["text"].to_pylist(), table["line"].to_numpy()
+    digits = [_digits(t) for t in texts]
     length = np.array([len(t) for t in texts])
     letters = np.zeros((len(texts), 64), np.int16)
     for i, t in enumerate(texts):
@@ -191,7 +205,7 @@ def _earlier_near(key: tuple, table: pa.Table) -> pa.Table:
         near = np.flatnonzero(compare[i])
         # An edit changes the counts of two letters at most.
         near = near[np.abs(letters[near] - letters[i]).sum(axis=1) <= 2 * EDITS]
-        if any(within_edits(texts[j], texts[i]) for j in near):
+        if any(digits[j] == digits[i] and within_edits(texts[j], texts[i]) for j in near):
             found.append(lines[i])
     return pa.table({"line": pa.array(found, pa.int64())})
 
@@ -200,8 +214,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines to remove: (doc, numbers), for each text that has any.
 
     ``doc`` is ``xxhash64(doc_id, text)`` and ``numbers`` are line numbers from 0. A line is
-    repeated if an equal line comes earlier, or one within EDITS edits when it has SHORTEST
-    characters or more. Order is that of doc_id, nulls first, and then of lines.
+    repeated if an equal line comes earlier, or one with the same digits within EDITS edits when
+    it has SHORTEST characters or more. Order is that of doc_id, nulls first, and then of lines.
     """
     docs = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc"), "text")
     lines = stored(docs.selectExpr("cast(doc_id as long)", "doc", "text").mapInArrow(
