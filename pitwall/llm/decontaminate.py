@@ -36,7 +36,8 @@ SIMILAR, OVERLAP, WITH_ANSWER = 0.55, 0.8, 0.6
 
 
 class Space(NamedTuple):
-    """The row of each term in ``vectors`` (-1: none), which hold latent and sketched dimensions."""
+    """The row of each term in ``vectors`` (-1: none), which hold latent and sketched dimensions,
+    times the term's weight."""
 
     rows: np.ndarray
     vectors: np.ndarray
@@ -161,7 +162,7 @@ def latent_space(passages: DataFrame, weights) -> Space:
     sketch -= latent @ (latent.T @ sketch)
     rows = np.full(TERMS, -1, np.int32)
     rows[used] = np.arange(len(used))
-    return Space(rows, np.hstack([latent, sketch]))
+    return Space(rows, np.hstack([latent, sketch]) * weights.value[used][:, None])
 
 
 def window_width(words: int) -> int:
@@ -181,7 +182,7 @@ def _directions(weights, space):
             widths, least, directions = [], [], []
             for words in batch.column(1).to_pylist():
                 terms, values = passage_vector(words, weight)
-                own = values @ vectors[rows[terms]]
+                own = (values / weight[terms]) @ vectors[rows[terms]]
                 n = len(words) // 8
                 size = float((weight[_terms(np.frombuffer(words, np.uint64))] ** 2).sum())
                 widths.append(window_width(n))
@@ -233,8 +234,8 @@ def _windows(weights: np.ndarray, space: Space, items: dict[int, Items], hashes:
              first: np.ndarray) -> Iterator[tuple[int, int, int]]:
     """(begin, end, item_id) of windows similar enough to an item.
 
-    Windows begin every STEP words, so each is a run of blocks of STEP words whose vectors are
-    added up once for all widths.
+    Windows begin every STEP words, so each is a run of blocks of STEP words. Running sums of the
+    words' vectors serve the windows of all widths.
     """
     terms = _terms(hashes)
     row, squares = space.rows[terms], weights[terms].astype(float) ** 2
@@ -264,14 +265,11 @@ def _windows(weights: np.ndarray, space: Space, items: dict[int, Items], hashes:
         at = np.flatnonzero((row[begin[low]:begin[high]] >= 0) & (np.cumsum(cover) > 0)[block])
         if not len(at):
             continue
-        words, block = begin[low] + at, block[at]
-        filled, start = np.unique(block, return_index=True)
-        sums = np.zeros((high - low + 1, space.vectors.shape[1]), np.float32)
-        sums[filled + 1] = np.add.reduceat(
-            space.vectors[row[words]] * weights[terms[words]][:, None], start)
-        np.cumsum(sums, axis=0, out=sums)
+        sums = np.zeros((len(at) + 1, space.vectors.shape[1]), np.float32)
+        np.cumsum(space.vectors[row[begin[low] + at]], axis=0, out=sums[1:])
+        before = np.searchsorted(block[at], np.arange(high - low + 1))
         for width, (start, stop, norm) in open_.items():
-            near = (sums[stop - low] - sums[start - low]) @ items[width].directions >= norm[:, None]
+            near = (sums[before[stop - low]] - sums[before[start - low]]) @ items[width].directions >= norm[:, None]
             for i, j in zip(*np.nonzero(near)):
                 yield int(begin[start[i]]), int(begin[stop[i]]), int(items[width].ids[j])
 
