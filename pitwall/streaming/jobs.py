@@ -16,7 +16,7 @@ from pitwall.plans.messages import last_delivery
 from pitwall.session import configure
 from pitwall.sources.schemas import QUEUE_MESSAGES, SENSOR_RECORDS
 from pitwall.sources.tables import RawSource
-from pitwall.streaming.sources import drain, read_stream
+from pitwall.streaming.sources import drain, read_table_stream
 
 IDENTITY = ["topic", "partition", "offset"]
 
@@ -26,11 +26,6 @@ def _setup(spark: SparkSession, warehouse: Warehouse | None, name: str) -> Wareh
     return warehouse or Warehouse.fresh(spark, name)
 
 
-def _source(spark, source_dir, schema, table, source_glob, max_files):
-    glob = source_glob if source_glob is not None else f"{table}.parquet"
-    return read_stream(spark, schema, source_dir, glob or None, max_files)
-
-
 def append_new(wh: Warehouse, rows: DataFrame, layer: str, name: str, keys: list[str],
                partition_by: list[str] | None = None) -> None:
     """Append the rows whose key is not stored yet (the replay guard of a batch).
@@ -82,8 +77,7 @@ def run_ingest_sensor_stream(spark, source_dir, warehouse=None, source_glob: str
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Drain the sensor log into four raw reading tables, resuming from the checkpoint."""
     wh = _setup(spark, warehouse, "ingest_sensor_stream")
-    stream = _source(spark, source_dir, SENSOR_RECORDS, "sensor_records", source_glob,
-                     max_files_per_trigger)
+    stream = read_table_stream(spark, SENSOR_RECORDS, source_dir, "sensor_records", source_glob, max_files_per_trigger)
     q = (stream.writeStream
          .option("checkpointLocation", wh.path("state", "ingest_checkpoint"))
          .foreachBatch(lambda df, _id: ingest_batch(wh, df))
@@ -111,8 +105,7 @@ def run_archive_notifications(spark, source_dir, warehouse=None, source_glob: st
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Archive every body of the archive queue verbatim; redeliveries leave one copy, the last."""
     wh = _setup(spark, warehouse, "archive_notifications")
-    stream = _source(spark, source_dir, QUEUE_MESSAGES, "queue_messages", source_glob,
-                     max_files_per_trigger)
+    stream = read_table_stream(spark, QUEUE_MESSAGES, source_dir, "queue_messages", source_glob, max_files_per_trigger)
     q = (stream.writeStream.option("checkpointLocation", wh.path("state", "archive_checkpoint"))
          .foreachBatch(lambda df, bid: archive_batch(wh, df, bid))
          .trigger(availableNow=True).start())
@@ -127,8 +120,7 @@ def run_outbox_notifications(spark, source_dir, warehouse=None, source_glob: str
     The file sink commits each batch in its own log, so a restart neither loses nor repeats a
     delivery; redeliveries are separate deliveries and are posted again."""
     wh = _setup(spark, warehouse, "outbox_notifications")
-    stream = _source(spark, source_dir, QUEUE_MESSAGES, "queue_messages", source_glob,
-                     max_files_per_trigger)
+    stream = read_table_stream(spark, QUEUE_MESSAGES, source_dir, "queue_messages", source_glob, max_files_per_trigger)
     out = stream.where(F.col("queue") == "notify").select(
         "messageId", "receive_count", F.to_json(F.struct(F.col("body").alias("text"))).alias("payload"))
     q = (out.writeStream.format("parquet").option("path", wh.path("outbox", "chat"))
@@ -148,8 +140,7 @@ def run_fan_out_notifications(spark, source_dir, warehouse=None, source_glob: st
     wh = _setup(spark, warehouse, "fan_out_notifications")
     queries, errors = [], {}
     for sink in sinks:
-        stream = _source(spark, source_dir, SENSOR_RECORDS, "sensor_records", source_glob,
-                         max_files_per_trigger)
+        stream = read_table_stream(spark, SENSOR_RECORDS, source_dir, "sensor_records", source_glob, max_files_per_trigger)
         rows = stream.select(F.lit(sink).alias("sink"), *IDENTITY, "value")
 
         def deliver(df, _id, sink=sink):
@@ -191,8 +182,7 @@ def run_sensor_incremental_load(spark, source_dir, warehouse=None,
     """On each arrival of sensor records, advance staging and minute tables with strict
     cursors (rows at or below a cursor are dropped). Returns the four minute tables."""
     wh = _setup(spark, warehouse, "sensor_incremental_load")
-    stream = _source(spark, source_dir, SENSOR_RECORDS, "sensor_records", source_glob,
-                     max_files_per_trigger)
+    stream = read_table_stream(spark, SENSOR_RECORDS, source_dir, "sensor_records", source_glob, max_files_per_trigger)
     q = (stream.writeStream.option("checkpointLocation", wh.path("state", "incremental_checkpoint"))
          .foreachBatch(lambda df, bid: load_arrival(wh, df, f"stream-{bid}"))
          .trigger(availableNow=True).start())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 import tempfile
 
 import duckdb
@@ -162,3 +163,32 @@ def test_a_landing_that_breaks_off_is_finished_by_the_next_run(spark, warehouse,
             landing.load_landed_readings(spark, str(tmp_path), warehouse)
     assert landing.load_landed_readings(spark, str(tmp_path), warehouse, run=2).count() == 1
     assert warehouse.read("raw", "landed_quarantine").count() == 1
+
+
+def _write_tables(spark, folder, whole: bool) -> None:
+    """Made-up readings of all sensors and two messages, each table one file or a folder of several."""
+    records = spark.createDataFrame(
+        [(i, t, f'{{"datetime": "2026-03-01T00:00:10", "track": "x", "{f}": {i}}}')
+         for i, (t, f) in enumerate(MEASURE_BY_TOPIC.items())], "offset long, topic string, value string").selectExpr(
+        "0 partition", "offset", "topic", "timestamp'2026-03-01 00:00:20' timestamp", "cast(value as binary) value")
+    messages = spark.sql("""select * from values ('a', 'archive', 'one', 1), ('b', 'notify', 'two', 1)
+        t(messageId, queue, body, receive_count)""").withColumn("sent_at", F.lit("2026-03-01").cast("timestamp"))
+    for name, rows in ("sensor_records", records), ("queue_messages", messages):
+        if whole:
+            rows.coalesce(1).write.parquet(f"{folder}/parts/{name}")
+            (part,) = (folder / "parts" / name).glob("part-*")
+            shutil.copy(part, folder / f"{name}.parquet")
+        else:
+            rows.repartition(2, rows.columns[1]).write.parquet(f"{folder}/{name}.parquet")
+
+
+STORED_TABLE_JOBS = [
+    (stream_jobs.run_archive_notifications, ["messageId", "object_key", "body"], [("a", "a.json", "one")]),
+]
+
+
+@pytest.mark.parametrize("whole", [True, False])
+@pytest.mark.parametrize("job,columns,expected", STORED_TABLE_JOBS)
+def test_a_streamed_table_is_one_file_or_a_folder(spark, warehouse, tmp_path, job, columns, expected, whole):
+    _write_tables(spark, tmp_path, whole)
+    assert rows_of(job(spark, str(tmp_path), warehouse).select(*columns)) == expected
