@@ -184,6 +184,8 @@ def _write_tables(spark, folder, whole: bool) -> None:
 
 STORED_TABLE_JOBS = [
     (stream_jobs.run_archive_notifications, ["messageId", "object_key", "body"], [("a", "a.json", "one")]),
+    (stream_jobs.run_fan_out_notifications, ["sink", "offset"],
+     [(sink, i) for sink in ("archive", "notify") for i in range(4)]),
 ]
 
 
