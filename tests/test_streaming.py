@@ -186,6 +186,7 @@ STORED_TABLE_JOBS = [
     (stream_jobs.run_archive_notifications, ["messageId", "object_key", "body"], [("a", "a.json", "one")]),
     (stream_jobs.run_fan_out_notifications, ["sink", "offset"],
      [(sink, i) for sink in ("archive", "notify") for i in range(4)]),
+    (stream_jobs.run_outbox_notifications, ["messageId", "receive_count", "text"], [("b", 1, "two")]),
 ]
 
 
