@@ -187,6 +187,8 @@ STORED_TABLE_JOBS = [
     (stream_jobs.run_fan_out_notifications, ["sink", "offset"],
      [(sink, i) for sink in ("archive", "notify") for i in range(4)]),
     (stream_jobs.run_outbox_notifications, ["messageId", "receive_count", "text"], [("b", 1, "two")]),
+    (stream_jobs.run_sensor_incremental_load, ["measure", "topic"],
+     [(float(i), t) for i, t in enumerate(MEASURE_BY_TOPIC)]),
 ]
 
 
