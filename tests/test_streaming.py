@@ -189,6 +189,7 @@ STORED_TABLE_JOBS = [
     (stream_jobs.run_outbox_notifications, ["messageId", "receive_count", "text"], [("b", 1, "two")]),
     (stream_jobs.run_sensor_incremental_load, ["measure", "topic"],
      [(float(i), t) for i, t in enumerate(MEASURE_BY_TOPIC)]),
+    (rollup.run_stream_minute_rollup, ["track", *MEASURE_BY_TOPIC], [("x", 0.0, 1.0, 2.0, 3.0)]),
 ]
 
 
