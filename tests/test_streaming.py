@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import shutil
 import tempfile
+from functools import partial
 
 import duckdb
 import pytest
@@ -190,6 +191,8 @@ STORED_TABLE_JOBS = [
     (stream_jobs.run_sensor_incremental_load, ["measure", "topic"],
      [(float(i), t) for i, t in enumerate(MEASURE_BY_TOPIC)]),
     (rollup.run_stream_minute_rollup, ["track", *MEASURE_BY_TOPIC], [("x", 0.0, 1.0, 2.0, 3.0)]),
+    (partial(rollup.run_stream_minute_rollup, max_files_per_trigger=1), ["track", *MEASURE_BY_TOPIC],
+     [("x", 0.0, 1.0, 2.0, 3.0)]),
 ]
 
 
