@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 DAY_MICROS = 86_400_000_000
+TIERS = ("hot", "cold")
 
 
 def age_days(ts: Column | str, as_of: Column) -> Column:

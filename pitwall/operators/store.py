@@ -119,6 +119,19 @@ class Warehouse:
             df = df.hint("rebalance", *partition_by)
         return self._write(df, layer, name, "build", partition_by, note)
 
+    def overwrite_by_value(self, df: DataFrame, layer: str, name: str, column: str,
+                           values: tuple[str, ...]) -> DataFrame:
+        """Replace a table with ``df``, partitioned by a ``column`` that holds only these few ``values``.
+
+        Each value's rows are written by a job of their own. So ``df`` is computed once for each, but
+        nothing is shuffled and no task sorts its rows, whose memory would grow with them.
+        """
+        path = f"{self.path(layer, name)}/at{time.time_ns():020d}-build"
+        for value in values:
+            df.where(F.col(column) == value).drop(column).write.parquet(f"{path}/{column}={value}")
+        self._files.create(self._path(f"{path}/_SUCCESS")).close()  # from now on it is complete
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def note(self, layer: str, name: str) -> dict | None:
         """The note of the table's newest build or load."""
         live = self.parts(layer, name)

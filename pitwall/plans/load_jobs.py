@@ -14,7 +14,7 @@ from pitwall.operators.history import as_of, scd2_merge, scd2_versions
 from pitwall.operators.incremental import load_newer, newer_than, upsert_latest, with_load_time
 from pitwall.operators.ordered import running_max_before
 from pitwall.operators.partitions import PartitionedTable
-from pitwall.operators.retention import apply_retention
+from pitwall.operators.retention import TIERS, apply_retention
 from pitwall.operators.store import Warehouse
 from pitwall.plans import weather
 from pitwall.session import configure
@@ -237,5 +237,5 @@ def run_retention_tiers(spark, source_dir, warehouse=None, as_of_time=None,
     raw, wh = _setup(spark, source_dir, warehouse, "retention_tiers")
     at = _instant(as_of_time, (2026, 4, 10))
     kept = apply_retention(raw.sensor_records, "timestamp", at, archive_days, expire_days)
-    stored = wh.overwrite(kept, "raw", "sensor_records", partition_by=["tier"], rebalance=False)
+    stored = wh.overwrite_by_value(kept, "raw", "sensor_records", "tier", TIERS)
     return stored.select("topic", "partition", "offset", "tier")
