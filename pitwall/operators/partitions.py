@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, functions as F, types as T
 from pitwall.operators.incremental import delete_insert
 from pitwall.operators.store import Warehouse
 
+#: From twice as many partitions on, a load is written by one task for so many.
+FILES_A_TASK = 64
 NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -63,10 +65,16 @@ class PartitionedTable:
         """Let ``rows``, which may be computed from the table, take the place of all rows of
         ``values``. They hold no other values."""
         state, version = self._state(), time.time_ns()
-        (rows.hint("rebalance", self.column).withColumn("version", F.lit(version))
-         .write.mode("append").partitionBy(self.column, "version").parquet(self.path))
+        # Many small partitions take their time by files, not by bytes, so more tasks share them.
+        dealt = (rows.repartition(min(len(values) // FILES_A_TASK, 256), self.column)
+                 if len(values) >= 2 * FILES_A_TASK else rows.hint("rebalance", self.column))
+        (dealt.withColumn("version", F.lit(version))
+         .write.mode("append").partitionBy(self.column, "version")
+         # Tasks put their files in place themselves: nothing reads them before the note below.
+         .option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(self.path))
+        written = {p.rsplit("/", 2)[1] for p in self.wh.matching(f"{self.path}/{self.column}=*/version={version}")}
         at = {v: old for v, old in state["at"].items() if v not in values}
-        at |= {v: version for v in values if self.wh.folders(f"{self.path}/{self.column}={v}/version={version}")}
+        at |= {v: version for v in values if f"{self.column}={v}" in written}
         self.wh.write_note(f"{self.path}/_versions/{version:020d}.json",
                            {"at": at, "load": load, "schema": rows.schema.json()})
 

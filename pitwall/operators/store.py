@@ -47,6 +47,10 @@ class Warehouse:
         at = self._path(path)
         return sorted(f.getPath().getName() for f in self._files.listStatus(at)) if self._files.exists(at) else []
 
+    def matching(self, pattern: str) -> list[str]:
+        """Paths that match a pattern with ``*``, found by one listing."""
+        return [f.getPath().toString() for f in self._files.globStatus(self._path(pattern)) or []]
+
     def write_note(self, path: str, note: dict) -> None:
         """Write a new small JSON file, which appears whole or not at all."""
         draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
