@@ -71,6 +71,11 @@ class BytePairs(dict):
             self[piece] = packed
         return packed
 
+    def forget(self) -> None:
+        """Free the memory of pieces encoded so far."""
+        self.clear()
+        self.fragments.clear()
+
     def _fragment(self, text: bytes) -> bytes:
         if (known := self.fragments.get(text)) is not None:
             return known
@@ -159,12 +164,15 @@ def _over_batches(docs: DataFrame, path: str, fields: str, step) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = _loaded(shared.value)
-        for batch in batches:
-            for low, high in row_slices(batch.column(0)):
-                part = batch.slice(low, high - low)
-                new = step(pairs, part.column(0).to_pylist())
-                yield pa.RecordBatch.from_arrays([*part.columns[1:], *new.values()],
-                                                 [*part.schema.names[1:], *new])
+        try:
+            for batch in batches:
+                for low, high in row_slices(batch.column(0)):
+                    part = batch.slice(low, high - low)
+                    new = step(pairs, part.column(0).to_pylist())
+                    yield pa.RecordBatch.from_arrays([*part.columns[1:], *new.values()],
+                                                     [*part.schema.names[1:], *new])
+        finally:
+            pairs.forget()  # Spark keeps the process for the tasks of later jobs
     return docs.mapInArrow(run, fields)
 
 
