@@ -20,6 +20,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from pitwall.llm.tables import in_batches
 from pitwall.llm.words import row_slices
 
 #: How byte-level vocabularies split a text before merging: contractions, words, numbers,
@@ -173,7 +174,7 @@ def _over_batches(docs: DataFrame, path: str, fields: str, step) -> DataFrame:
                                                      [*part.schema.names[1:], *new])
         finally:
             pairs.forget()  # Spark keeps the process for the tasks of later jobs
-    return docs.mapInArrow(run, fields)
+    return in_batches(docs).mapInArrow(run, fields)
 
 
 def encode_texts(docs: DataFrame, vocabulary_path: str, keep: Sequence[str] = ()) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.tables import stored, without_rows
+from pitwall.llm.tables import in_batches, stored, without_rows
 from pitwall.llm.words import hash_words, row_slices
 
 #: Words are numbered by hash. This bounds every table of weights and vectors.
@@ -59,7 +59,7 @@ def _terms(hashes: np.ndarray) -> np.ndarray:
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(TERMS, np.int64)
     for batch in batches:
-        for low, high in row_slices(batch.column(0)):
+        for low, high in row_slices(batch.column(0), 1 << 20):
             counts += np.bincount(_terms(hash_words(batch.column(0).slice(low, high - low)).hashes),
                                   minlength=TERMS)
     used = np.flatnonzero(counts)
@@ -323,7 +323,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         part = passages.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block)
         items = spark.sparkContext.broadcast(_by_width(part, weights, space))
         if items.value:
-            near = docs.mapInArrow(_search(weights, space, items), "doc_id long, item_id long, window binary")
+            near = in_batches(docs).mapInArrow(_search(weights, space, items), "doc_id long, item_id long, window binary")
             found = found.union(near.join(part, "item_id").select("doc_id", "item_id", "words", "answer", "window")
                                 .mapInArrow(_compare, found.schema))
     return found.where("overlap > 0").groupBy("doc_id", "item_id").agg(F.max("overlap").alias("overlap"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.tables import keep_members, meeting, pair_blocks, stored
+from pitwall.llm.tables import in_batches, keep_members, meeting, pair_blocks, stored
 from pitwall.llm.words import mix, powers, row_slices
 
 EDITS = 2
@@ -25,6 +25,13 @@ BLOCK = 512
 _PIECE = 1 << 19
 
 
+def _counted(marks: np.ndarray) -> np.ndarray:
+    """How many are marked before each place, and in all. Few bytes each, as there is one for every character."""
+    out = np.zeros(len(marks) + 1, np.int32)
+    np.cumsum(marks, dtype=np.int32, out=out[1:])
+    return out
+
+
 def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(code points, start, end, text number, line number) of the lines that aren't blank."""
     values = [t or "" for t in texts.to_pylist()]
@@ -35,7 +42,7 @@ def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     np.cumsum([len(v) + 1 for v in values[:-1]], out=first[1:])
     owner = np.searchsorted(first, start, "right") - 1
     number = np.arange(len(start)) - np.searchsorted(start, first)[owner]
-    shown = np.append(0, np.cumsum(codes > 32))
+    shown = _counted(codes > 32)
     full = shown[end] > shown[start]
     return codes, start[full], end[full], owner[full], number[full]
 
@@ -62,7 +69,7 @@ def line_hashes(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
 def digit_hashes(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Hashes of the digits of each line."""
     digit = (codes >= 48) & (codes <= 57)
-    before = np.append(0, np.cumsum(digit))
+    before = _counted(digit)
     return line_hashes(codes[digit], before[start], before[end])
 
 
@@ -217,7 +224,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     repeated if an equal line comes earlier, or one with the same digits within EDITS edits when
     it has SHORTEST characters or more. Order is that of doc_id, nulls first, and then of lines.
     """
-    docs = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc"), "text")
+    docs = in_batches(docs).select("doc_id", F.xxhash64("doc_id", "text").alias("doc"), "text")
     lines = stored(docs.selectExpr("cast(doc_id as long)", "doc", "text").mapInArrow(
         _occurrences, "doc_id long, doc long, number int, line long"), "lines")
     first = stored(lines.groupBy("line").agg(F.min(F.struct("doc_id", "doc", "number")).alias("first")), "first")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.tables import components, keep_members, local_roots, meeting, pair_blocks, stored, without_rows
+from pitwall.llm.tables import components, in_batches, keep_members, local_roots, meeting, pair_blocks, stored, without_rows
 from pitwall.llm.words import hash_words, mix, row_slices, word_groups
 
 BLOCK = 512
@@ -53,7 +53,7 @@ def _contents(grams: np.ndarray, first: np.ndarray) -> pa.Array:
 def _sign(size: int, bands: int, rows: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, high in row_slices(batch.column(1)):
+            for low, high in row_slices(batch.column(1), 1 << 20):
                 ids, texts = (c.slice(low, high - low) for c in batch.columns)
                 grams, first = word_groups(hash_words(texts), size)
                 n = np.diff(first)
@@ -69,7 +69,7 @@ def _sign(size: int, bands: int, rows: int):
 def _gram_sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, high in row_slices(batch.column(1)):
+            for low, high in row_slices(batch.column(1), 1 << 20):
                 ids, texts = (c.slice(low, high - low) for c in batch.columns)
                 grams, first = word_groups(hash_words(texts), size)
                 sets = [np.unique(grams[a:b]).view(np.int64) for a, b in zip(first[:-1], first[1:])]
@@ -137,8 +137,8 @@ def ngram_links(docs: DataFrame, size: int = 5, similarity: float = 0.8,
     """
     bands, rows = band_plan(similarity, recall)
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    signed = stored(docs.mapInArrow(_sign(size, bands, rows),
-                                    "doc_id long, n_grams long, content long, bands array<long>"),
+    signed = stored(in_batches(docs).mapInArrow(_sign(size, bands, rows),
+                                                "doc_id long, n_grams long, content long, bands array<long>"),
                     "signatures")
     filled = signed.where("n_grams > 0")
     classes = stored(filled.groupBy("content", "n_grams").agg(

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pitwall.session import run_dir
 
 FILTER_BITS = 1 << 23
+#: A little less than the slices that texts are worked on in, so that a batch is one slice.
+BATCH_BYTES = 4_000_000
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -20,6 +22,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_batches(texts: DataFrame) -> DataFrame:
+    """``texts``, with the session set to hand rows to Python in batches of about BATCH_BYTES.
+
+    By Spark's own limits a batch takes up to 64 MB. Each task holds several times that outside
+    of the heap, for what it sends and what comes back.
+    """
+    texts.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return texts
+
+
 def without_rows(docs: DataFrame, found: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``docs`` without the rows whose numbers ``found`` returns as ``doc_id``.
 

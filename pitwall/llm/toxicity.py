@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.tables import in_batches
 from pitwall.llm.words import LOWER, Words, hash_words, row_slices
 
 #: Bytes of text scored at once. The tables for each word take many times that.
@@ -193,8 +194,8 @@ def _scored(rows: DataFrame, model: ToxicityModel) -> DataFrame:
                     _spans(words, chances >= 0.5),
                     pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))],
                     ["row", "score", "spans"])
-    return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, score double, "
-                                "spans array<struct<start:int,end:int>>")
+    return in_batches(rows).mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, score double, "
+                                            "spans array<struct<start:int,end:int>>")
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
