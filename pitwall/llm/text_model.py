@@ -25,17 +25,27 @@ from pitwall.llm.tables import stored
 from pitwall.llm.words import LOWER, NOT_SPACE, Words, hash_words, joined, mix, row_slices
 
 ORDER = 4
-#: Contexts that hold a smaller share of all bytes are left to their shorter ones, and words
-#: and phrases that hold a smaller share of their kind are counted by a join. So no table can
-#: exceed these numbers of rows, however large the corpus is.
+#: What holds a smaller share of its kind is looked up by a join: words, phrases, and bytes after
+#: rare contexts. So no table that tasks hold can exceed these numbers of rows, however large the
+#: corpus is.
 CONTEXTS = 1 << 15
-FREQUENT = {"word": 1 << 20, "phrase": 1 << 17}
+FREQUENT = {"word": 1 << 20, "phrase": 1 << 17, "bytes": 1 << 20}
+#: A probability smaller than another by this power of ten is lost when the two are added.
+DIGITS = 17
 #: One in so many pairs of words ends a phrase.
 PHRASE = 16
 #: Stands before and after every text; it is no byte of UTF-8.
 EDGE = 255
 
 
+def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each of ``wanted`` stands in the sorted ``keys``, and whether it does."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return place, keys[place] == wanted
+
+
 class Counts(NamedTuple):
     """How often things of one kind occur: the frequent ones (sorted), all, and the distinct."""
 
@@ -46,19 +56,22 @@ class Counts(NamedTuple):
 
     def of(self, hashes: np.ndarray) -> np.ndarray:
         """Counts of ``hashes``, 0 for all that aren't frequent."""
-        if not len(self.keys):
-            return np.zeros(len(hashes), np.int64)
-        place = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
-        return np.where(self.keys[place] == hashes, self.n[place], 0)
+        place, hit = find(self.keys, hashes)
+        out = np.zeros(len(hashes), np.int64)
+        out[hit] = self.n[place[hit]]
+        return out
 
 
 class TextModel(NamedTuple):
-    """Known contexts of each length (sorted), the table row of the first of each, the
-    probabilities of all bytes in each context, and the counts of words, phrases and texts."""
+    """Common contexts of each length (sorted), the table row of the first of each, the
+    probabilities of all bytes in each context, frequent byte groups of other contexts (sorted)
+    with theirs, and the counts of words, phrases and texts."""
 
     contexts: list[np.ndarray]
     first_row: list[int]
     chances: np.ndarray
+    groups: np.ndarray
+    group_chances: np.ndarray
     words: Counts
     phrases: Counts
     texts: int
@@ -167,24 +180,70 @@ def _frequent(counts: DataFrame, kind: str) -> Counts:
     return Counts(keys[order], rows["n"].to_numpy(np.int64)[order], total, distinct)
 
 
-def fit_text_model(texts: DataFrame) -> tuple[TextModel, DataFrame]:
-    """Count the words, phrases and byte groups of all ``text`` values.
+def byte_contexts(counts: DataFrame) -> DataFrame:
+    """Every context of up to ORDER bytes, from the ``counts`` of byte groups.
 
-    Returns the model and all counts (kind, key, n), which scoring joins.
+    One row (order, context) holds ``total`` and ``kinds``, the numbers of bytes and of different
+    bytes seen there, ``n``, the count of each, and ``above``, how often the context without its
+    first byte has the same ones.
     """
-    counts = stored(texts.select("text").mapInArrow(_count, "kind string, key long, n long")
-                    .groupBy("kind", "key").agg(F.sum("n").alias("n")), "counts")
-    groups = counts.where("kind = 'bytes'")
-    known = (groups.select("n", F.explode(F.sequence(F.lit(0), F.lit(ORDER))).alias("order"), "key")
+    known = (counts.where("kind = 'bytes'")
+             .select("n", F.explode(F.sequence(F.lit(0), F.lit(ORDER))).alias("order"), "key")
              .selectExpr("n", "order", "key & 255 byte",
                          "shiftright(key, 8) & (cast(pow(2, 8 * order) as long) - 1) context")
              .groupBy("order", "context", "byte").agg(F.sum("n").alias("n")))
-    bytes_ = groups.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    common = known.groupBy("order", "context").agg(F.sum("n").alias("all")).where(
-        F.col("all") * CONTEXTS >= bytes_)
-    rows = known.join(common, ["order", "context"], "left_semi").toPandas()
-    return TextModel(*byte_chances(rows), _frequent(counts, "word"), _frequent(counts, "phrase"),
-                     texts.count()), counts
+    shorter = known.selectExpr("order + 1 order", "context shorter", "byte", "n n_above")
+    return (known.withColumn("shorter", F.expr("context & (cast(pow(2, 8 * (order - 1)) as long) - 1)"))
+            .join(shorter, ["order", "shorter", "byte"], "left")
+            .groupBy("order", "context").agg(
+                F.sum("n").alias("total"), F.count("*").alias("kinds"), F.sum("n_above").alias("above"),
+                F.map_from_entries(F.collect_list(F.struct("byte", "n"))).alias("n")))
+
+
+def rare_chances(groups: DataFrame, contexts: DataFrame) -> DataFrame:
+    """The log10 probability (``log``) of the last byte of each ``group`` after the others.
+
+    Follows the rule of ``byte_chances``, for any group and with all ``contexts``.
+    """
+    out = groups.select("group")
+    for order in range(ORDER + 1):
+        own = contexts.where(F.col("order") == order).drop("order")
+        # The shortest contexts are few, and each one is that of many groups.
+        out = (out.withColumn("context", F.expr(f"shiftright(group, 8) & {(1 << 8 * order) - 1}L"))
+               .join(F.broadcast(own) if order < 2 else own, "context", "left")
+               .withColumn("n", F.expr("element_at(n, group & 255)")))
+        if order == 0:
+            rest = other = "1D / greatest(256 - coalesce(kinds, 0), 1)"
+        else:
+            left, weight = "(last_kinds - kinds)", "greatest(last_total - above + last_kinds - kinds, 1)"
+            rest = f"""case when last_n is not null then last_n / {weight}
+                       when {left} > 0 then {left} / {weight} * last_rest else last_rest end"""
+            other = "chance"
+        out = out.withColumn("rest", F.expr(rest)).selectExpr(
+            "group", "n last_n", "total last_total", "kinds last_kinds", "rest last_rest",
+            f"""case when n is not null then n / (total + kinds)
+                when total is not null then kinds / (total + kinds) * rest else {other} end chance""")
+    return out.select("group", F.log10("chance").alias("log"))
+
+
+def fit_text_model(texts: DataFrame) -> tuple[TextModel, tuple[DataFrame, DataFrame]]:
+    """Count the words, phrases and byte groups of all ``text`` values.
+
+    Returns the model and what scoring joins: all counts (kind, key, n) and all byte contexts.
+    """
+    counts = stored(texts.select("text").mapInArrow(_count, "kind string, key long, n long")
+                    .groupBy("kind", "key").agg(F.sum("n").alias("n")), "counts")
+    contexts = stored(byte_contexts(counts), "contexts")
+    bytes_ = contexts.where("order = 0").agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0]
+    common = F.col("total") * CONTEXTS >= bytes_
+    rows = contexts.where(common).select("order", "context", F.explode("n").alias("byte", "n")).toPandas()
+    groups = (contexts.where(~common & (F.col("order") == ORDER))
+              .select("context", "total", "kinds", F.explode("n").alias("byte", "n"))
+              .where(F.col("n") * FREQUENT["bytes"] >= bytes_)
+              .selectExpr("shiftleft(context, 8) | byte key", "n / (total + kinds) chance").toPandas())
+    groups = groups.sort_values("key")
+    return TextModel(*byte_chances(rows), groups["key"].to_numpy(np.uint64), groups["chance"].to_numpy(np.float32),
+                     _frequent(counts, "word"), _frequent(counts, "phrase"), texts.count()), (counts, contexts)
 
 
 def phrase_scores(seen: np.ndarray, counts: Counts, below: np.ndarray) -> np.ndarray:
@@ -197,31 +256,32 @@ def phrase_scores(seen: np.ndarray, counts: Counts, below: np.ndarray) -> np.nda
     return np.log10(kinds / (counts.total + kinds)) + np.where(seen > 0, known, below)
 
 
-def byte_scores(model: TextModel, texts: pa.Array, starts: np.ndarray) -> np.ndarray:
-    """The log10 probabilities of the parts of ``texts`` that begin at ``starts``."""
+def byte_scores(model: TextModel, texts: pa.Array, starts: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
+    """The log10 probabilities of the parts of ``texts`` that begin at ``starts``.
+
+    Byte groups that the model doesn't hold are left out, and listed for each part.
+    """
     groups, _ = byte_groups(texts)
-    logs = np.log10(model.chances, dtype=np.float32).ravel()
-    out = np.empty(len(groups), np.float32)
+    logs = np.log10(model.chances[model.first_row[ORDER]:]).ravel()
+    group_logs = np.log10(model.group_chances)
+    out, rare = np.zeros(len(groups), np.float32), np.zeros(len(groups), bool)
     for low in range(0, len(groups), 1 << 18):
         part = groups[low:low + (1 << 18)]
-        row = np.zeros(len(part), np.int64)
-        open_ = np.arange(len(part))
-        for order in range(ORDER, 0, -1):
-            known = model.contexts[order]
-            if len(known) and len(open_):
-                context = (part[open_] >> np.uint64(8)) & np.uint64((1 << 8 * order) - 1)
-                place = np.minimum(np.searchsorted(known, context), len(known) - 1)
-                hit = known[place] == context
-                row[open_[hit]] = model.first_row[order] + place[hit]
-                open_ = open_[~hit]
-        out[low:low + (1 << 18)] = logs[row * 256 + (part & np.uint64(255)).astype(np.int64)]
-    return np.add.reduceat(out, starts, dtype=np.float64)
-
-
-def _lists(values: np.ndarray, rare: np.ndarray, first: np.ndarray) -> pa.Array:
-    """The ``values`` marked as rare, one list for each text."""
-    ends = np.append(0, np.cumsum(rare)).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends[first]), pa.array(values[rare]))
+        place, hit = find(model.contexts[ORDER], part >> np.uint64(8))
+        out[low:low + len(part)][hit] = logs[place[hit] * 256 + (part[hit] & np.uint64(255)).astype(np.int64)]
+        others = np.flatnonzero(~hit)
+        place, hit = find(model.groups, part[others])
+        out[low + others[hit]] = group_logs[place[hit]]
+        rare[low + others[~hit]] = True
+    first = np.searchsorted(np.flatnonzero(rare), np.append(starts, len(groups)))
+    return (np.add.reduceat(out, starts, dtype=np.float64),
+            pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(groups[rare].view(np.int64))))
+
+
+def _lists(values: pa.Array, chosen: np.ndarray, first: np.ndarray) -> pa.Array:
+    """The ``chosen`` values, one list for each text."""
+    ends = np.append(0, np.cumsum(chosen)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends[first]), values.filter(pa.array(chosen)))
 
 
 def _score(shared):
@@ -239,22 +299,42 @@ def _score(shared):
                 found = np.append(0, np.cumsum(seen > 0))
                 part = lambda x: x[words.first[1:]] - x[words.first[:-1]]
                 keys, starts = phrases(words)
-                spelt = byte_scores(model, texts, starts)
+                spelt, rare = byte_scores(model, texts, starts)
                 often = model.phrases.of(keys)
+                # Further bytes only lower a spelling that is lost beside its phrase's own share.
+                lost = spelt < np.log10(np.maximum(often, 1) / max(model.phrases.distinct, 1)) - DIGITS
+                open_ = (often == 0) | ((np.diff(rare.offsets) > 0) & ~lost)
                 first = np.searchsorted(starts, words.texts)
+                scores = np.where(open_, 0, phrase_scores(often, model.phrases, spelt))
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.arange(row, row + len(n))), ids, pa.array(n + 1),
                     pa.array(part(found) + (model.texts > 0)),
                     pa.array(part(sums) + np.log10((model.texts + 0.5) / weight)),
-                    pa.array(np.add.reduceat(phrase_scores(often, model.phrases, spelt), first[:-1])),
-                    _lists(words.hashes.view(np.int64), seen == 0, words.first),
-                    _lists(keys.view(np.int64), often == 0, first),
-                    _lists(spelt.astype(np.float32), often == 0, first)],
-                    ["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "words", "phrases", "spelt"])
+                    pa.array(np.add.reduceat(scores, first[:-1])),
+                    _lists(pa.array(words.hashes.view(np.int64)), seen == 0, words.first),
+                    _lists(pa.StructArray.from_arrays([pa.array(keys.view(np.int64)), pa.array(spelt), rare],
+                                                      ["key", "spelt", "groups"]), open_, first)],
+                    ["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "words", "phrases"])
                 row += len(n)
     return run
 
 
+def _open_phrases(scored: DataFrame, phrases: Counts, counts: DataFrame, contexts: DataFrame) -> DataFrame:
+    """Scores (``gain``) of the phrases that the model alone couldn't score, with their ``row``."""
+    kinds = max(phrases.distinct, 1)
+    share = F.col("n") / kinds
+    lost = F.coalesce(F.col("spelt") < F.log10(share) - DIGITS, F.lit(False))
+    found = stored(scored.select("row", F.posexplode("phrases").alias("place", "p")).select("row", "place", "p.*")
+                   .join(counts.where("kind = 'phrase'").drop("kind"), "key", "left")
+                   .select("row", "place", "n", "spelt", F.when(~lost, F.col("groups")).alias("groups")), "phrases")
+    rare = found.select("row", "place", "n", "spelt", F.explode("groups").alias("group"))
+    spelt = (rare.join(rare_chances(rare.select("group").distinct(), contexts), "group")
+             .groupBy("row", "place").agg(F.first("n").alias("n"), (F.first("spelt") + F.sum("log")).alias("spelt")))
+    whole = found.where("coalesce(size(groups), 0) <= 0").select("row", "place", "n", "spelt").union(spelt)
+    known = F.when(F.col("n").isNull(), F.col("spelt")).otherwise(F.log10(share + F.pow(F.lit(10.0), "spelt")))
+    return whole.select("row", F.lit(0), F.lit(0.0), known + float(np.log10(kinds / (phrases.total + kinds))))
+
+
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Score every whole text by models counted over all texts of ``training``.
 
@@ -264,21 +344,17 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     word model and by the model of phrases and bytes. Words end at ASCII white space. ASCII letters
     lose their case in both models. Null texts count as empty ones, which have only an end.
     """
-    model, counts = fit_text_model(training)
+    model, (counts, contexts) = fit_text_model(training)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     scored = stored(docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(
-        _score(shared), "row long, doc_id long, n_tokens long, n_known long, base_score double, "
-        "score double, words array<long>, phrases array<long>, spelt array<float>"), "scores")
-    # Rare words and phrases were scored as unseen; those that do occur add the difference.
-    rare = (scored.select("row", F.lit("word").alias("kind"), F.explode("words").alias("key"),
-                          F.lit(None).cast("float").alias("spelt"))
-            .union(scored.select("row", F.explode(F.arrays_zip("phrases", "spelt")).alias("p"))
-                   .select("row", F.lit("phrase"), "p.phrases", "p.spelt")))
-    known, word = F.col("n") / max(model.phrases.distinct, 1), F.col("kind") == "word"
-    more = (rare.join(counts.where("kind <> 'bytes'"), ["kind", "key"]).groupBy("row")
-            .agg(F.count_if(word).alias("more"),
-                 F.sum(F.when(word, F.log10(F.col("n") * 2 + 1))).alias("base_gain"),
-                 F.sum(F.when(~word, F.log10(known + F.pow(F.lit(10.0), "spelt")) - F.col("spelt"))).alias("gain")))
+        _score(shared), "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, "
+        "words array<long>, phrases array<struct<key: long, spelt: double, groups: array<long>>>"), "scores")
+    # Rare words were scored as unseen; those that do occur add the difference.
+    words = (scored.select("row", F.explode("words").alias("key")).join(counts.where("kind = 'word'"), "key")
+             .select("row", F.lit(1).alias("more"), F.log10(F.col("n") * 2 + 1).alias("base_gain"),
+                     F.lit(0.0).alias("gain")))
+    more = (words.union(_open_phrases(scored, model.phrases, counts, contexts)).groupBy("row")
+            .agg(F.sum("more").alias("more"), F.sum("base_gain").alias("base_gain"), F.sum("gain").alias("gain")))
     added = lambda score, gain: (F.col(score) + F.coalesce(gain, F.lit(0.0))).alias(score)
     return scored.join(more, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
